@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from riskloom.operators import evaluate as ev
 from riskloom.operators import explain as X
 from riskloom.operators import models as M
+from riskloom.operators import prepare as P
 from riskloom.operators.profile import exact_percentiles
 from riskloom.operators.trees import Forest, read_forest
 from riskloom.plans.etl import gold_test_features
 from riskloom.plans.modeling import RUN_LOCK, ensure_training_run, load_run_bundle, path_exists, write_marker
+from riskloom.sources.io import read_table
 
 KEY, LABEL = "SK_ID_CURR", "TARGET"
 EXPLAINED_MODEL = "xgb"
@@ -40,6 +42,12 @@ def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def sample_rows(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
+    """A reproducible sample of min(1000, rows) validation applicants for explanation plots."""
+    split = P.stratified_split(read_table(spark, data_dir, "application_train").select(KEY, LABEL))
+    return X.sample_rows(split.where(F.col("part") == "validation"), KEY, n, seed=42)
+
+
 def _ensure_shap(spark: SparkSession, data_dir: str, which: str) -> str:
     run = ensure_training_run(spark, data_dir)
     path = f"{run}/shap_{which}"

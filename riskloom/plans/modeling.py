@@ -27,7 +27,7 @@ from riskloom.sources.io import export_scores_csv, read_table, write_scores
 from riskloom.sources.schemas import RAW_TABLES
 
 KEY, LABEL = "SK_ID_CURR", "TARGET"
-RUN_LOCK = threading.Lock()
+RUN_LOCK = threading.RLock()
 
 RUN_METADATA_SCHEMA = T.StructType([
     T.StructField("model_versions", T.MapType(T.StringType(), T.StructType([

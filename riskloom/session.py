@@ -18,7 +18,8 @@ _LOCAL_FALLBACK: dict[str, str] = {}
 
 
 def build_session(master: str = "local[*]", app_name: str = "riskloom",
-                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = "8g",
+                  **conf: str) -> SparkSession:
     """Create (or reuse) a session with settings suited to this workload.
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions at
@@ -33,6 +34,8 @@ def build_session(master: str = "local[*]", app_name: str = "riskloom",
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in conf.items():
