@@ -95,8 +95,8 @@ class LogisticPreset:
     """L2 logistic regression: minimise ½‖β‖² + C·Σ wᵢ·logloss on standardised inputs."""
     c: float = 0.1
     weight_mode: str = "balanced"
-    max_iter: int = 500
-    tol: float = 1e-9
+    max_iter: int = 1000
+    tol: float = 1e-11
 
 
 FOREST_PRESET = ForestPreset()
@@ -114,9 +114,12 @@ class Prep:
     scaler: dict[str, tuple[float, float]] = field(default_factory=dict)
 
 
-def fit_vocab(gold: DataFrame) -> tuple[list[str], list[str], list[str], dict[str, list[str]]]:
-    """Feature lists and label-code vocabularies of a labelled Gold table."""
-    feats, cats, nums = prep_ops.feature_lists(gold)
+def fit_vocab(gold: DataFrame, exclude=()) -> tuple[list[str], list[str], list[str], dict[str, list[str]]]:
+    """Feature lists and label-code vocabularies of a labelled Gold table.
+
+    ``exclude`` leaves columns (for example sensitive attributes) out of the model.
+    """
+    feats, cats, nums = prep_ops.feature_lists(gold, exclude=exclude)
     vocab = prep_ops.codes_to_dict(prep_ops.fit_label_codes(gold, cats)) if cats else {}
     for c in cats:
         vocab.setdefault(c, [])
@@ -324,6 +327,15 @@ def stopping_round(trace: list[tuple[int, float]], patience: int, limit: int, fi
     return None, best_round
 
 
+def best_round(forest: Forest, val_vectors: DataFrame, patience: int = 50,
+               limit: int | None = None) -> tuple[int | None, int, list[tuple[int, float]]]:
+    """Stopping round, kept (earliest best) round and the AUC trace of a fitted boosted model."""
+    trace = [(int(r["round"]), r["roc_auc"]) for r in staged_auc(forest, val_vectors).collect()]
+    fitted = len(forest.trees)
+    stop, best = stopping_round(trace, patience, limit or fitted, fitted)
+    return stop, best, trace
+
+
 @dataclass
 class BoostResult:
     model: GBTClassificationModel
@@ -349,8 +361,7 @@ def fit_boosted(train: DataFrame, val: DataFrame, prep: Prep, preset: BoostPrese
     while True:
         model = _gbt(preset, budget, total_weight).fit(data)
         forest = gbt_forest(model, spark, len(prep.features))
-        trace = [(int(r["round"]), r["roc_auc"]) for r in staged_auc(forest, val_vectors).collect()]
-        stop, best = stopping_round(trace, preset.patience, preset.max_rounds, budget)
+        stop, best, trace = best_round(forest, val_vectors, preset.patience, preset.max_rounds)
         if stop is not None:
             break
         budget = min(preset.max_rounds, budget * 3)
@@ -391,6 +402,11 @@ def score_encoded(models: dict, prep: Prep, encoded: DataFrame, keep=(KEY,)) ->
     return out.select(*keep, *[probability_of_default(f"_p_{n}").alias(f"TARGET_{n}") for n in models])
 
 
+def predict_proba(model, prep: Prep, df: DataFrame, name: str, keep=(KEY,)) -> DataFrame:
+    """One model's probability of default, through that model's own preparation."""
+    return score_with({name: model}, prep, df, keep)
+
+
 def ensemble_mean(df: DataFrame, cols, out: str = "TARGET_ensemble") -> DataFrame:
     """Unweighted mean of several probability columns."""
     total = F.lit(0.0)

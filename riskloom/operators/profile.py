@@ -229,8 +229,8 @@ def population_stability(expected: DataFrame, actual: DataFrame, cols: Sequence[
     grid = edges.select("column", "n", F.explode(F.sequence(F.lit(0), F.lit(bins))).alias("bin"))
     full = (grid.join(shares(expected, "e"), ["column", "bin"], "left")
             .join(shares(actual, "a"), ["column", "bin"], "left")
-            .withColumns({"e": F.greatest(F.coalesce("e", F.lit(0.0)), F.lit(floor_share)),
-                          "a": F.greatest(F.coalesce("a", F.lit(0.0)), F.lit(floor_share))}))
+            .withColumns({side: F.when(F.coalesce(side, F.lit(0.0)) == 0, F.lit(floor_share)).otherwise(F.col(side))
+                          for side in ("e", "a")}))
     return (full.groupBy("column").agg(F.first("n").alias("n"),
                                        F.sum((F.col("a") - F.col("e")) * F.log(F.col("a") / F.col("e"))).alias("psi"))
             .select(F.col("column").alias("feature"), F.when(F.col("n") > 0, F.col("psi")).alias("psi")))

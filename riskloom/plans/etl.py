@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import features as feat
 from riskloom.operators import layers, rollups
-from riskloom.sources.io import read_table, read_tables
+from riskloom.sources.io import read_layer, read_raw, read_table, read_tables
 
 APP_TABLES = ("application_train", "application_test")
 
@@ -97,6 +97,33 @@ def gold_test_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.gold_layers(read_tables(spark, data_dir))[1]
 
 
+def write_layers(spark: SparkSession, source_dir: str, out_dir: str, source_format: str = "parquet",
+                 files: int | None = None) -> dict[str, str]:
+    """Build and store Silver and Gold for training and test applicants.
+
+    Silver is computed in one pass for both (see ``layers.silver_all``) and
+    written partitioned by ``part``; Gold is then built from the stored Silver
+    and written the same way. ``source_format`` 'csv' reads the headed CSV
+    exports instead of Parquet tables. Returns the two layer paths.
+    """
+    tables = read_raw(spark, source_dir) if source_format == "csv" else read_tables(spark, source_dir)
+    silver_path, gold_path = f"{out_dir.rstrip('/')}/silver", f"{out_dir.rstrip('/')}/gold"
+    out = layers.silver_all(tables)
+    (out.repartition(files) if files else out.hint("rebalance", "part")).write.mode("overwrite") \
+        .partitionBy("part").parquet(silver_path)
+    silver = read_layer(spark, silver_path)
+    gold = layers.gold_features(silver, keep=("part",))
+    (gold.repartition(files) if files else gold.hint("rebalance", "part")).write.mode("overwrite") \
+        .partitionBy("part").parquet(gold_path)
+    return {"silver": silver_path, "gold": gold_path}
+
+
+def read_stored_layer(spark: SparkSession, path: str, part: str) -> DataFrame:
+    """One part ('train' or 'test') of a layer stored by ``write_layers``; test rows have no label."""
+    df = read_layer(spark, path).where(F.col("part") == part).drop("part")
+    return df.drop("TARGET") if part == "test" else df
+
+
 def _rate_by_band(gold: DataFrame, band: str, extra_name: str, extra_col: str) -> DataFrame:
     return (
         gold.groupBy(band)

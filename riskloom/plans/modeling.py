@@ -137,10 +137,13 @@ def ensure_training_run(spark: SparkSession, data_dir: str, path: str | None = N
     return path
 
 
-def train_and_save(spark: SparkSession, data_dir: str, path: str) -> None:
-    """The full training run, writing every artefact under ``path``."""
+def train_and_save(spark: SparkSession, data_dir: str, path: str, exclude=()) -> None:
+    """The full training run, writing every artefact under ``path``.
+
+    ``exclude`` leaves sensitive columns (such as CODE_GENDER) out of every model.
+    """
     gold = gold_etl(spark, data_dir)
-    feats, cats, nums, vocab = M.fit_vocab(gold)
+    feats, cats, nums, vocab = M.fit_vocab(gold, exclude)
     prep0 = M.Prep(feats, cats, nums, vocab)
     split = P.stratified_split(gold)
     M.encode(split, prep0, keep=(KEY, LABEL, "part")).write.mode("overwrite").parquet(f"{path}/encoded")

@@ -67,9 +67,9 @@ SELECT '{c}' AS feature, CASE WHEN (SELECT count({c}) FROM tr) > 0 THEN (
                      ELSE len(list_filter((SELECT q FROM e), lambda x: x < {c})) END AS b FROM te),
   bins AS (SELECT range AS b FROM range(0, 11)),
   s AS (SELECT bins.b,
-               greatest(coalesce((SELECT count(*) FROM bt WHERE bt.b = bins.b) / (SELECT count(*) FROM tr), 0), 0.0001)
+               coalesce(NULLIF((SELECT count(*) FROM bt WHERE bt.b = bins.b) / (SELECT count(*) FROM tr), 0), 0.0001)
                  AS e,
-               greatest(coalesce((SELECT count(*) FROM ba WHERE ba.b = bins.b) / (SELECT count(*) FROM te), 0), 0.0001)
+               coalesce(NULLIF((SELECT count(*) FROM ba WHERE ba.b = bins.b) / (SELECT count(*) FROM te), 0), 0.0001)
                  AS a
         FROM bins)
   SELECT sum((a - e) * ln(a / e)) FROM s) END AS psi"""

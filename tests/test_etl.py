@@ -168,3 +168,14 @@ def test_rollups_read_only_needed_columns(spark):
         spark.read.parquet(f"{table_dir('sf0.01')}/installments_payments.parquet"))._jdf.queryExecution() \
         .executedPlan().toString()
     assert "NUM_INSTALMENT_VERSION" not in plan and "PythonUDF" not in plan
+
+
+def test_stored_layers_equal_the_jobs(spark, scratch):
+    path = table_dir("sf0.01")
+    paths = etl.write_layers(spark, path, scratch)
+    stored_train = etl.read_stored_layer(spark, paths["gold"], "train").toPandas()
+    stored_test = etl.read_stored_layer(spark, paths["gold"], "test").toPandas()
+    assert differences(stored_train, etl.gold_etl(spark, path).toPandas()) == []
+    assert differences(stored_test, etl.gold_test_features(spark, path).toPandas()) == []
+    silver_test = etl.read_stored_layer(spark, paths["silver"], "test").toPandas()
+    assert differences(silver_test, etl.silver_test_features(spark, path).toPandas()) == []
