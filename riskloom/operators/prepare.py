@@ -237,14 +237,10 @@ def standardize_params(df: DataFrame, fills: dict[str, float]) -> DataFrame:
     """(feature, mean, scale) after filling: scale is the population std, or 1 when that is 0."""
     cols = list(fills)
     filled = apply_fill(df.select(*cols), fills)
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += [F.avg(c).alias(f"_m{i}"), F.stddev_pop(c).alias(f"_s{i}")]
-    wide = filled.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"_m{i}").alias("mean"),
-                              F.when(F.coalesce(F.col(f"_s{i}"), F.lit(0.0)) == 0, F.lit(1.0))
-                              .otherwise(F.col(f"_s{i}")).alias("scale")) for i, c in enumerate(cols)])
-    return wide.select(F.explode(rows).alias("_r")).select("_r.*")
+    long = to_long(filled, cols, name="feature")
+    return (long.groupBy("feature").agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("_s"))
+            .select("feature", "mean", F.when(F.coalesce(F.col("_s"), F.lit(0.0)) == 0, F.lit(1.0))
+                    .otherwise(F.col("_s")).alias("scale")))
 
 
 def apply_standardize(df: DataFrame, params: dict[str, tuple[float, float]]) -> DataFrame:

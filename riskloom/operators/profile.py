@@ -49,9 +49,9 @@ def _by(by) -> list[str]:
 
 def to_long(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = (), value_type: str = "double",
             name: str = "column", value: str = "value") -> DataFrame:
-    """Unpivot ``cols`` into (name, value) rows, keeping ``keep`` columns; a map-side explode."""
-    entries = F.array(*[F.struct(F.lit(c).alias(name), F.col(c).cast(value_type).alias(value)) for c in cols])
-    return df.select(*keep, F.explode(entries).alias("_e")).select(*keep, f"_e.{name}", f"_e.{value}")
+    """Unpivot ``cols`` into (name, value) rows, keeping ``keep`` columns; a map-side expand."""
+    typed = df.select(*keep, *[F.col(c).cast(value_type).alias(c) for c in cols])
+    return typed.unpivot(list(keep), list(cols), name, value)
 
 
 def exact_percentiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], by=None,
@@ -67,29 +67,25 @@ def exact_percentiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]
     band_probs = []
     for p in probs:
         band_probs += [max(0.0, p - margin), min(1.0, p + margin)]
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double"))
-        aggs.append(F.count(x).alias(f"_n{i}"))
-        aggs.append(F.percentile_approx(x, band_probs, accuracy).alias(f"_b{i}"))
-        aggs.append(F.min(x).alias(f"_lo{i}"))
-        aggs.append(F.max(x).alias(f"_hi{i}"))
-    wide = df.groupBy(*keys).agg(*aggs)
-    bound_rows = []
-    for i, c in enumerate(cols):
-        small = F.col(f"_n{i}") <= accuracy
-        for j, p in enumerate(probs):
-            bound_rows.append(F.struct(
-                F.lit(c).alias("column"), F.lit(float(p)).alias("p"), F.col(f"_n{i}").alias("n"),
-                F.when(small, F.col(f"_lo{i}")).otherwise(F.col(f"_b{i}")[2 * j]).alias("lo"),
-                F.when(small, F.col(f"_hi{i}")).otherwise(F.col(f"_b{i}")[2 * j + 1]).alias("hi")))
-    bounds = wide.select(*keys, F.explode(F.array(*bound_rows)).alias("_r")).select(*keys, "_r.*").withColumns({
+    every = to_long(df, cols, keys).withColumn("value", F.nanvl("value", F.lit(None).cast("double")))
+    values = every.where(F.col("value").isNotNull())
+    # Sketches merge map-side: one partial row per (group, column) and partition crosses the shuffle.
+    # NULLs stay in this pass (uncounted), so a column without values still gets its rows.
+    sketch = every.groupBy(*keys, "column").agg(
+        F.count("value").alias("n"), F.percentile_approx("value", band_probs, accuracy).alias("_band"),
+        F.min("value").alias("_min"), F.max("value").alias("_max"))
+    small = F.col("n") <= accuracy
+    present = (sketch.select(*keys, "column", "n", "_band", "_min", "_max",
+                             F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_j", "p"))
+               .select(*keys, "column", "p", "n",
+                       F.when(small, F.col("_min")).otherwise(F.col("_band")[2 * F.col("_j")]).alias("lo"),
+                       F.when(small, F.col("_max")).otherwise(F.col("_band")[2 * F.col("_j") + 1]).alias("hi")))
+    bounds = present.withColumns({
         "_rlo": F.floor(F.col("p") * (F.col("n") - 1)).cast("long"),
         "_rhi": F.ceil(F.col("p") * (F.col("n") - 1)).cast("long"),
     })
     # Bounds have (groups × columns × probabilities) rows; without groups that is a fixed, small table.
     bounds_side = F.broadcast(bounds) if not keys else bounds
-    values = to_long(df, cols, keys).where(F.col("value").isNotNull() & ~F.isnan("value"))
     joined = values.join(bounds_side, [*keys, "column"])
     below = joined.groupBy(*keys, "column", "p").agg(F.count_if(F.col("value") < F.col("lo")).alias("_below"))
     band = joined.where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
@@ -124,16 +120,19 @@ def null_profile(df: DataFrame) -> DataFrame:
     """Type and missing share (NULL or NaN) per column, from one aggregation."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(df.schema.fields):
-        missing = F.col(f.name).isNull()
+        missing = F.col(f"`{f.name}`").isNull()
         if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
-            missing = missing | F.isnan(f.name)
+            missing = missing | F.isnan(F.col(f"`{f.name}`"))
         aggs.append(F.count_if(missing).alias(f"_m{i}"))
     wide = df.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
-                              F.col(f"_m{i}").alias("_m")) for i, f in enumerate(df.schema.fields)])
-    return wide.select("_rows", F.explode(rows).alias("_r")).select(
-        "_r.column_name", "_r.data_type",
-        F.coalesce(F.try_divide(F.col("_r._m").cast("double"), F.col("_rows").cast("double")), F.lit(0.0))
+    long = wide.unpivot("_rows", [f"_m{i}" for i in range(len(df.schema.fields))], "_i", "_m")
+    types = df.sparkSession.createDataFrame(
+        [(f"_m{i}", f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)],
+        "_i string, column_name string, data_type string")
+    # One row per column on both sides: the type table is bounded.
+    return long.join(F.broadcast(types), "_i").select(
+        "column_name", "data_type",
+        F.coalesce(F.try_divide(F.col("_m").cast("double"), F.col("_rows").cast("double")), F.lit(0.0))
         .alias("null_share"))
 
 
@@ -168,10 +167,8 @@ def target_correlation(df: DataFrame, label: str = "TARGET", k: int = 20,
     """Top ``k`` numeric columns by |Pearson r| with the label; sign kept, NULLs last, ties by name."""
     cols = numeric_columns(df, exclude=[label, *exclude])
     y = F.col(label).cast("double")
-    wide = df.agg(*[pearson(y, F.col(c).cast("double")).alias(f"_r{i}") for i, c in enumerate(cols)])
-    rows = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"_r{i}").alias("correlation"))
-                     for i, c in enumerate(cols)])
-    long = wide.select(F.explode(rows).alias("_r")).select("_r.*")
+    wide = df.agg(*[pearson(y, F.col(c).cast("double")).alias(c) for c in cols])
+    long = wide.unpivot([], list(cols), "feature", "correlation")
     # One row per column: the ranking window runs over a bounded table.
     order = Window.orderBy(F.abs("correlation").desc_nulls_last(), F.col("feature").asc())
     return (long.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k))

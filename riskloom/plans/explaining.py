@@ -17,8 +17,8 @@ from riskloom.operators import models as M
 from riskloom.operators import prepare as P
 from riskloom.operators.profile import exact_percentiles
 from riskloom.operators.trees import Forest, read_forest
-from riskloom.plans.etl import gold_test_features
-from riskloom.plans.modeling import RUN_LOCK, ensure_training_run, load_run_bundle, path_exists, write_marker
+from riskloom.plans.modeling import ensure_training_run, load_run_bundle
+from riskloom.plans.store import RUN_LOCK, path_exists, stored_gold, write_marker
 from riskloom.sources.io import read_table
 
 KEY, LABEL = "SK_ID_CURR", "TARGET"
@@ -58,7 +58,7 @@ def _ensure_shap(spark: SparkSession, data_dir: str, which: str) -> str:
             if which == "validation":
                 rows = spark.read.parquet(f"{run}/encoded").where(F.col("part") == "validation")
             else:
-                rows = M.encode(gold_test_features(spark, data_dir), bundle.prep, keep=(KEY,))
+                rows = M.encode(stored_gold(spark, data_dir)[1], bundle.prep, keep=(KEY,))
             X.shap_values(rows, forest, bundle.prep.features, KEY).write.mode("overwrite").parquet(f"{path}/rows")
             write_marker(spark, f"{path}/_complete")
     return f"{path}/rows"

@@ -10,10 +10,6 @@ which cuts lineage and survives the loss of executors.
 
 from __future__ import annotations
 
-import hashlib
-import os
-import threading
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,13 +17,11 @@ from pyspark.sql import types as T
 from riskloom.operators import evaluate as ev
 from riskloom.operators import models as M
 from riskloom.operators import prepare as P
-from riskloom.plans.etl import gold_etl, gold_test_features
-from riskloom.session import fresh_scratch_path, scratch_path
+from riskloom.plans.store import RUN_LOCK, path_exists, run_path, stored_gold, write_marker
+from riskloom.session import fresh_scratch_path
 from riskloom.sources.io import export_scores_csv, read_table, write_scores
-from riskloom.sources.schemas import RAW_TABLES
 
 KEY, LABEL = "SK_ID_CURR", "TARGET"
-RUN_LOCK = threading.RLock()
 
 RUN_METADATA_SCHEMA = T.StructType([
     T.StructField("model_versions", T.MapType(T.StringType(), T.StructType([
@@ -45,20 +39,20 @@ RUN_METADATA_SCHEMA = T.StructType([
 
 def feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Role and feature position of every Gold column, from the Gold schema."""
-    return P.feature_roles(gold_etl(spark, data_dir))
+    return P.feature_roles(stored_gold(spark, data_dir)[0])
 
 
 def fit_label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Integer code of every value of the Gold text columns, learned from the training table."""
-    gold = gold_etl(spark, data_dir)
+    gold = stored_gold(spark, data_dir)[0]
     return P.fit_label_codes(gold, P.feature_lists(gold)[1])
 
 
 def apply_label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test applicants' text values with their training codes; unseen values get the reserved code."""
-    gold = gold_etl(spark, data_dir)
+    gold = stored_gold(spark, data_dir)[0]
     cats = P.feature_lists(gold)[1]
-    return P.apply_label_codes(gold_test_features(spark, data_dir), P.fit_label_codes(gold, cats), cats)
+    return P.apply_label_codes(stored_gold(spark, data_dir)[1], P.fit_label_codes(gold, cats), cats)
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +76,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _encoded_gold(spark: SparkSession, data_dir: str) -> tuple[DataFrame, M.Prep]:
-    gold = gold_etl(spark, data_dir)
+    gold = stored_gold(spark, data_dir)[0]
     feats, cats, nums, vocab = M.fit_vocab(gold)
     prep = M.Prep(feats, cats, nums, vocab)
     return M.encode(gold, prep), prep
@@ -103,31 +97,6 @@ def standardize_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- the training run ------------------------------------------------------------------------
 
-def _fingerprint(data_dir: str) -> str:
-    parts = [os.path.abspath(data_dir)]
-    for name in RAW_TABLES:
-        path = os.path.join(data_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            st = os.stat(path)
-            parts.append(f"{name}:{st.st_size}:{int(st.st_mtime)}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
-
-
-def run_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the training run of a data folder is kept."""
-    return scratch_path(spark, "runs", _fingerprint(data_dir))
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def write_marker(spark: SparkSession, path: str) -> None:
-    spark.createDataFrame([("done",)], "status string").coalesce(1).write.mode("overwrite").json(path)
-
-
 def ensure_training_run(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
     """Train, evaluate and save the four models for a data folder unless already saved."""
     path = path or run_path(spark, data_dir)
@@ -142,7 +111,7 @@ def train_and_save(spark: SparkSession, data_dir: str, path: str, exclude=()) ->
 
     ``exclude`` leaves sensitive columns (such as CODE_GENDER) out of every model.
     """
-    gold = gold_etl(spark, data_dir)
+    gold = stored_gold(spark, data_dir)[0]
     feats, cats, nums, vocab = M.fit_vocab(gold, exclude)
     prep0 = M.Prep(feats, cats, nums, vocab)
     split = P.stratified_split(gold)
@@ -249,7 +218,7 @@ def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     Parquet output.
     """
     bundle = load_run_bundle(spark, data_dir)
-    scores = score_applicants(bundle, gold_test_features(spark, data_dir))
+    scores = score_applicants(bundle, stored_gold(spark, data_dir)[1])
     out = fresh_scratch_path(spark, "predictions")
     write_scores(scores, f"{out}/parquet")
     written = spark.read.parquet(f"{out}/parquet")
@@ -302,11 +271,10 @@ def linear_shap(spark: SparkSession, data_dir: str) -> DataFrame:
     bundle = M.load_bundle(spark, f"{path}/bundle")
     prep, model = bundle.prep, bundle.models["lr"]
     coefs = model.coefficients.toArray()
-    encoded = M.encode(gold_test_features(spark, data_dir), prep, keep=(KEY,))
+    encoded = M.encode(stored_gold(spark, data_dir)[1], prep, keep=(KEY,))
     z = M.standardized_values(prep)
-    entries = F.array(*[F.struct(F.lit(f).alias("feature"), (F.lit(float(b)) * zc).alias("shap"))
-                        for f, b, zc in zip(prep.features, coefs, z)])
-    return encoded.select(KEY, F.explode(entries).alias("_e")).select(KEY, "_e.feature", "_e.shap")
+    contributions = encoded.select(KEY, *[(F.lit(float(b)) * zc).alias(f) for f, b, zc in zip(prep.features, coefs, z)])
+    return contributions.unpivot(KEY, list(prep.features), "feature", "shap")
 
 
 # --- cross-validation ------------------------------------------------------------------------
@@ -320,7 +288,7 @@ def cross_validate_boosted(spark: SparkSession, data_dir: str, k: int = 5) -> Da
     path = f"{run_path(spark, data_dir)}/cross_validation"
     with RUN_LOCK:
         if not path_exists(spark, f"{path}/_complete"):
-            gold = gold_etl(spark, data_dir)
+            gold = stored_gold(spark, data_dir)[0]
             feats, cats, nums, vocab = M.fit_vocab(gold)
             prep = M.Prep(feats, cats, nums, vocab)
             M.encode(P.stratified_folds(gold, k=k), prep, keep=(KEY, LABEL, "fold")) \

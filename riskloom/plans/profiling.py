@@ -1,19 +1,26 @@
-"""Profiling jobs over the raw tables and the Gold layer."""
+"""Profiling jobs over the raw tables and the Gold layer.
+
+Jobs over Gold read the stored layer of the table folder (built once, see
+``store``), since most of them pass over it more than once.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import layers
 from riskloom.operators import profile as prof
-from riskloom.plans.etl import gold_etl
+from riskloom.plans.store import stored_gold
 from riskloom.sources.io import read_table, read_tables
 
 GOLD_FEATURE_EXCLUDE = ("SK_ID_CURR", "TARGET")
 
 
 def _gold_pair(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return layers.gold_layers(read_tables(spark, data_dir))
+    return stored_gold(spark, data_dir)
+
+
+def _gold_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_gold(spark, data_dir)[0]
 
 
 def raw_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,23 +40,23 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and missing share of every Gold column of the training applicants."""
-    return prof.null_profile(gold_etl(spark, data_dir))
+    return prof.null_profile(_gold_train(spark, data_dir))
 
 
 def median_dti_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median debt-to-income ratio of defaulters and non-defaulters."""
-    return prof.median_by_class(gold_etl(spark, data_dir).select("TARGET", "debt_to_income"), "debt_to_income")
+    return prof.median_by_class(_gold_train(spark, data_dir).select("TARGET", "debt_to_income"), "debt_to_income")
 
 
 def approx_median_dti_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median debt-to-income ratio per class, for tables too large for exact medians."""
-    return prof.approx_median_by_class(gold_etl(spark, data_dir).select("TARGET", "debt_to_income"),
+    return prof.approx_median_by_class(_gold_train(spark, data_dir).select("TARGET", "debt_to_income"),
                                        "debt_to_income")
 
 
 def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 numeric Gold features most linearly correlated with default."""
-    return prof.target_correlation(gold_etl(spark, data_dir), "TARGET", 20, exclude=("SK_ID_CURR",))
+    return prof.target_correlation(_gold_train(spark, data_dir), "TARGET", 20, exclude=("SK_ID_CURR",))
 
 
 def population_stability(spark: SparkSession, data_dir: str) -> DataFrame:

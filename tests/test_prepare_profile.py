@@ -7,7 +7,7 @@ import pytest
 
 from riskloom.operators import prepare as P
 from riskloom.operators import profile as prof
-from riskloom.plans import modeling, modeling_sql, profiling, profiling_sql
+from riskloom.plans import etl, modeling, modeling_sql, profiling, profiling_sql
 from tests.conftest import differences, duck, table_dir
 
 
@@ -114,7 +114,7 @@ def test_approximate_profiles_stay_within_rank_error(spark):
     path = table_dir("sf0.01")
     exact = {r.TARGET: r.median_debt_to_income for r in profiling.median_dti_by_class(spark, path).collect()}
     approx = {r.TARGET: r.approx_median for r in profiling.approx_median_dti_by_class(spark, path).collect()}
-    gold = profiling.gold_etl(spark, path).select("TARGET", "debt_to_income").toPandas()
+    gold = etl.gold_etl(spark, path).select("TARGET", "debt_to_income").toPandas()
     for t, value in approx.items():
         xs = np.sort(gold[(gold.TARGET == t)].debt_to_income.dropna().to_numpy())
         rank = np.searchsorted(xs, value, side="left")
