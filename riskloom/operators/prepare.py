@@ -90,6 +90,10 @@ def apply_label_codes(df: DataFrame, codes: DataFrame, cols: Sequence[str], key:
     sizes = codes.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("_k"))
     long = (to_long(df, cols, keep=[key], value_type="string", name="column_name")
             .withColumn("value", F.coalesce("value", F.lit(null_token))))
+    if codes.count() <= MAX_INLINE_CODES:
+        # The vocabulary was counted above: a checked, bounded broadcast, so a value shared by
+        # a large share of the rows (such as a missing category) never concentrates in one task.
+        codes, sizes = F.broadcast(codes), F.broadcast(sizes)
     return (long.join(codes, ["column_name", "value"], "left").join(sizes, "column_name", "left")
             .select(key, "column_name", "value", F.coalesce("code", "_k", F.lit(0)).cast("int").alias("code")))
 

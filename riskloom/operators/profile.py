@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from riskloom.sources.schemas import ROW_KEYS
 
 APPROX_ACCURACY = 10000
+BROADCAST_VOCABULARY_ROWS = 200_000
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -243,10 +244,24 @@ def unseen_categories(train: DataFrame, test: DataFrame, cols: Sequence[str], nu
             "value", F.coalesce("value", F.lit(null_token)))
 
     seen = long(train).distinct()
+    if seen.count() <= BROADCAST_VOCABULARY_ROWS:
+        # The training vocabulary was counted above: a checked, bounded broadcast.
+        seen = F.broadcast(seen)
     return (long(test).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
             .join(seen, ["column_name", "value"], "left_anti"))
 
 
+def orphan_rows(metrics: list, name: str, df: DataFrame, parents: DataFrame, key: str) -> None:
+    """Append the count of ``df`` rows whose ``key`` is not among ``parents``.
+
+    Rows are first counted per key (a partial aggregation), so a key that owns
+    a large share of the table reaches the anti-join as a single row.
+    """
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    orphans = per_key.join(parents, key, "left_anti").agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("n"))
+    metrics.append(orphans.select(F.lit(name).alias("table"), F.lit("orphans").alias("metric"), "n"))
+
+
 def raw_table_audit(tables: dict[str, DataFrame], keys: dict[str, tuple[str, ...]] = ROW_KEYS) -> DataFrame:
     """Row counts, exact repeats, repeated keys, orphans and train/test overlap per raw table.
 
@@ -272,9 +287,9 @@ def raw_table_audit(tables: dict[str, DataFrame], keys: dict[str, tuple[str, ...
         if key:
             metric(name, "distinct_keys", df.groupBy(*key).agg(F.count(F.lit(1)).alias("_c")))
         if name == "bureau_balance":
-            metric(name, "orphans", df.join(credits, "SK_ID_BUREAU", "left_anti"))
+            orphan_rows(metrics, name, df, credits, "SK_ID_BUREAU")
         elif name not in ("application_train", "application_test"):
-            metric(name, "orphans", df.join(applicants, "SK_ID_CURR", "left_anti"))
+            orphan_rows(metrics, name, df, applicants, "SK_ID_CURR")
         if name == "application_test":
             metric(name, "overlap", df.join(tables["application_train"].select("SK_ID_CURR"), "SK_ID_CURR",
                                             "left_semi"))
