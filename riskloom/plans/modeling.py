@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from riskloom.operators import evaluate as ev
 from riskloom.operators import models as M
 from riskloom.operators import prepare as P
+from riskloom.plans.etl import gold_etl
 from riskloom.plans.store import RUN_LOCK, path_exists, run_path, stored_gold, write_marker
 from riskloom.session import fresh_scratch_path
 from riskloom.sources.io import export_scores_csv, read_table, write_scores
@@ -38,8 +39,8 @@ RUN_METADATA_SCHEMA = T.StructType([
 # --- preparation views -----------------------------------------------------------------------
 
 def feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Role and feature position of every Gold column, from the Gold schema."""
-    return P.feature_roles(stored_gold(spark, data_dir)[0])
+    """Role and feature position of every Gold column, from the Gold schema (no data is read)."""
+    return P.feature_roles(gold_etl(spark, data_dir))
 
 
 def fit_label_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -179,3 +179,9 @@ def test_stored_layers_equal_the_jobs(spark, scratch):
     assert differences(stored_test, etl.gold_test_features(spark, path).toPandas()) == []
     silver_test = etl.read_stored_layer(spark, paths["silver"], "test").toPandas()
     assert differences(silver_test, etl.silver_test_features(spark, path).toPandas()) == []
+
+
+def test_gold_plan_stays_in_the_jvm_without_windows(spark):
+    plan = etl.gold_etl(spark, table_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Window" not in plan
+    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
