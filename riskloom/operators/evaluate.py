@@ -298,6 +298,27 @@ def model_leaderboard(scores: DataFrame, by="model", label: str = "label", score
                           F.row_number().over(order).cast("int").alias("rank"))
 
 
+def calibration_table(scores: DataFrame, by=None, label: str = "label", score: str = "score",
+                      bins: int = 10) -> DataFrame:
+    """Per group and score bin: rows, mean score and observed positive rate.
+
+    Bins are approximate quantiles of each group's scores (edges from one
+    sketch pass, a bounded table of groups × bins), so every bin holds about
+    the same number of rows; ties at an edge fall into the lower bin.
+    """
+    keys = _by(by)
+    groups = keys or ["_all"]
+    df = _clean(scores, keys, label, score).withColumn("_all", F.lit(0))
+    edges = df.groupBy(*groups).agg(F.percentile_approx("_score", [i / bins for i in range(1, bins)], 10000)
+                                    .alias("_edges"))
+    # One row of bins − 1 edges per group (models): a bounded broadcast.
+    binned = (df.join(F.broadcast(edges), groups)
+              .withColumn("bin", F.size(F.filter("_edges", lambda e: e < F.col("_score"))).cast("int")))
+    return (binned.groupBy(*keys, "bin")
+            .agg(F.count(F.lit(1)).alias("rows"), F.avg("_score").alias("mean_score"),
+                 F.avg(F.col("_label").cast("double")).alias("observed_rate")))
+
+
 def best_model(metrics: DataFrame, by="model", metric: str = "roc_auc") -> DataFrame:
     """The row with the highest metric; a tie goes to the first group name."""
     keys = _by(by)

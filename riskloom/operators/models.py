@@ -71,11 +71,11 @@ class BoostPreset:
     seed: int = 42
     patience: int = 50
     max_bins: int = 64
-    first_budget: int = 100
+    first_budget: int = 100  # rounds of the first fit; doubled until the stopping rule fires
 
 
 XGB_PRESET = BoostPreset("xgb", 500, 0.05, 6, 1, 0.8, 0.8, 50.0, "ratio")
-LGB_PRESET = BoostPreset("lgb", 1000, 0.03, 6, 100, 1.0, 0.8, None, "balanced")
+LGB_PRESET = BoostPreset("lgb", 1000, 0.03, 6, 100, 1.0, 0.8, None, "balanced", first_budget=200)
 
 
 @dataclass(frozen=True)
@@ -364,7 +364,7 @@ def fit_boosted(train: DataFrame, val: DataFrame, prep: Prep, preset: BoostPrese
         stop, best, trace = best_round(forest, val_vectors, preset.patience, preset.max_rounds)
         if stop is not None:
             break
-        budget = min(preset.max_rounds, budget * 3)
+        budget = min(preset.max_rounds, budget * 2)
     kept = max(best, 1)
     return BoostResult(truncate_gbt(spark, model, kept), forest.prefix(kept), [t for t in trace if t[0] <= stop], stop, kept)
 

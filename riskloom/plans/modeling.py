@@ -227,6 +227,31 @@ def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
+def validation_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four trained models ranked by validation ROC-AUC, with average precision."""
+    return ev.model_leaderboard(validation_scores(spark, data_dir), "model", LABEL, "score")
+
+
+def validation_kpi_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approval, default rate among the approved, recall, precision and miss rate of each trained
+    model at thresholds 0.10 to 0.95 on validation applicants, with the business-target pass flag."""
+    return ev.kpi_sweep(validation_scores(spark, data_dir), by="model", label=LABEL)
+
+
+def validation_threshold_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trained model's approval threshold: most lenient passing ('approval') and strictest ('risk')."""
+    return ev.select_threshold(validation_kpi_sweep(spark, data_dir), by="model")
+
+
+def score_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Mean score against observed default rate per score decile and trained model.
+
+    Class-weighted models are not calibrated, so their scores overstate the
+    default probability; this table shows by how much.
+    """
+    return ev.calibration_table(validation_scores(spark, data_dir), by="model", label=LABEL, bins=bins)
+
+
 # --- logistic regression on all labelled applicants -------------------------------------------
 
 def ensure_full_logistic(spark: SparkSession, data_dir: str) -> str:

@@ -121,3 +121,17 @@ def test_select_threshold_on_published_table(spark):
 def test_best_model_tie_goes_to_first_name(spark):
     metrics = spark.createDataFrame([("b", 0.7), ("a", 0.7), ("c", 0.6)], "model string, roc_auc double")
     assert ev.best_model(metrics).first().model == "a"
+
+
+def test_calibration_table(spark):
+    rng = random.Random(9)
+    # Made-up calibrated scores: each row defaults with probability equal to its score.
+    rows = []
+    for _ in range(4000):
+        s = rng.random()
+        rows.append((s, int(rng.random() < s)))
+    table = ev.calibration_table(_scores(spark, rows), by="model", bins=10).orderBy("bin").collect()
+    assert len(table) == 10 and sum(r.rows for r in table) == 4000
+    assert all(abs(r.mean_score - r.observed_rate) < 0.08 for r in table)
+    whole = ev.calibration_table(_scores(spark, rows), by=None, bins=4).collect()
+    assert sum(r.rows for r in whole) == 4000
