@@ -8,7 +8,9 @@ results for DuckDB and is used by the tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import features as feat
@@ -16,6 +18,7 @@ from riskloom.operators import layers, rollups
 from riskloom.sources.io import read_layer, read_raw, read_table, read_tables
 
 APP_TABLES = ("application_train", "application_test")
+log = logging.getLogger(__name__)
 
 
 def _both_applications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,18 +107,27 @@ def write_layers(spark: SparkSession, source_dir: str, out_dir: str, source_form
     Silver is computed in one pass for both (see ``layers.silver_all``) and
     written partitioned by ``part``; Gold is then built from the stored Silver
     and written the same way. ``source_format`` 'csv' reads the headed CSV
-    exports instead of Parquet tables. Returns the two layer paths.
+    exports instead of Parquet tables. Returns the two layer paths and the
+    rows written per part.
     """
     tables = read_raw(spark, source_dir) if source_format == "csv" else read_tables(spark, source_dir)
     silver_path, gold_path = f"{out_dir.rstrip('/')}/silver", f"{out_dir.rstrip('/')}/gold"
-    out = layers.silver_all(tables)
+    silver_counts, gold_counts = Observation("silver"), Observation("gold")
+    out = layers.silver_all(tables).observe(silver_counts, *_part_counts())
     (out.repartition(files) if files else out.hint("rebalance", "part")).write.mode("overwrite") \
         .partitionBy("part").parquet(silver_path)
     silver = read_layer(spark, silver_path)
-    gold = layers.gold_features(silver, keep=("part",))
+    gold = layers.gold_features(silver, keep=("part",)).observe(gold_counts, *_part_counts())
     (gold.repartition(files) if files else gold.hint("rebalance", "part")).write.mode("overwrite") \
         .partitionBy("part").parquet(gold_path)
-    return {"silver": silver_path, "gold": gold_path}
+    log.info("silver rows %s, gold rows %s", silver_counts.get, gold_counts.get)
+    return {"silver": silver_path, "gold": gold_path,
+            "silver_rows": dict(silver_counts.get), "gold_rows": dict(gold_counts.get)}
+
+
+def _part_counts():
+    """Row counts per part, gathered while writing (``observe``), so no extra job counts them."""
+    return (F.count_if(F.col("part") == "train").alias("train"), F.count_if(F.col("part") == "test").alias("test"))
 
 
 def read_stored_layer(spark: SparkSession, path: str, part: str) -> DataFrame:

@@ -173,6 +173,7 @@ def test_rollups_read_only_needed_columns(spark):
 def test_stored_layers_equal_the_jobs(spark, scratch):
     path = table_dir("sf0.01")
     paths = etl.write_layers(spark, path, scratch)
+    assert paths["gold_rows"] == paths["silver_rows"] == {"train": 1001, "test": 150}
     stored_train = etl.read_stored_layer(spark, paths["gold"], "train").toPandas()
     stored_test = etl.read_stored_layer(spark, paths["gold"], "test").toPandas()
     assert differences(stored_train, etl.gold_etl(spark, path).toPandas()) == []
