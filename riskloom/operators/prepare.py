@@ -85,8 +85,12 @@ def fit_label_codes(df: DataFrame, cols: Sequence[str], null_token: str = NULL_T
 
 
 def apply_label_codes(df: DataFrame, codes: DataFrame, cols: Sequence[str], key: str = KEY,
-                      null_token: str = NULL_TOKEN) -> DataFrame:
-    """Long view of encoded text: (key, column_name, value, code); unseen values get K."""
+                      null_token: str = NULL_TOKEN, unknown: int | None = None) -> DataFrame:
+    """Long view of encoded text: (key, column_name, value, code).
+
+    Unseen values get K, the column's number of training values, or the fixed
+    code ``unknown`` (such as −1) when given.
+    """
     sizes = codes.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("_k"))
     long = (to_long(df, cols, keep=[key], value_type="string", name="column_name")
             .withColumn("value", F.coalesce("value", F.lit(null_token))))
@@ -95,7 +99,9 @@ def apply_label_codes(df: DataFrame, codes: DataFrame, cols: Sequence[str], key:
         # a large share of the rows (such as a missing category) never concentrates in one task.
         codes, sizes = F.broadcast(codes), F.broadcast(sizes)
     return (long.join(codes, ["column_name", "value"], "left").join(sizes, "column_name", "left")
-            .select(key, "column_name", "value", F.coalesce("code", "_k", F.lit(0)).cast("int").alias("code")))
+            .select(key, "column_name", "value",
+                    F.coalesce("code", F.lit(unknown) if unknown is not None else F.col("_k"), F.lit(0))
+                    .cast("int").alias("code")))
 
 
 def codes_to_dict(codes: DataFrame, max_entries: int = MAX_INLINE_CODES) -> dict[str, list[str]]:
@@ -117,17 +123,19 @@ def _sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def label_code_expr(col: str, vocabulary: Sequence[str], null_token: str = NULL_TOKEN) -> str:
-    """SQL expression giving ``col``'s code: its position in ``vocabulary``, K when unseen."""
+def label_code_expr(col: str, vocabulary: Sequence[str], null_token: str = NULL_TOKEN,
+                    unknown: int | None = None) -> str:
+    """SQL expression giving ``col``'s code: its position in ``vocabulary``; K (or ``unknown``) when unseen."""
     pairs = ", ".join(f"{_sql_string(v)}, {i}" for i, v in enumerate(vocabulary))
     lookup = f"try_element_at(map({pairs}), coalesce(`{col}`, {_sql_string(null_token)}))" if pairs else "NULL"
-    return f"CAST(coalesce({lookup}, {len(vocabulary)}) AS DOUBLE)"
+    fallback = len(vocabulary) if unknown is None else int(unknown)
+    return f"CAST(coalesce({lookup}, {fallback}) AS DOUBLE)"
 
 
 def encode_categoricals(df: DataFrame, vocabularies: dict[str, Sequence[str]],
-                        null_token: str = NULL_TOKEN) -> DataFrame:
+                        null_token: str = NULL_TOKEN, unknown: int | None = None) -> DataFrame:
     """Replace each text column by its code (as double): a projection with inline maps, no join."""
-    return df.withColumns({c: F.expr(label_code_expr(c, v, null_token)) for c, v in vocabularies.items()
+    return df.withColumns({c: F.expr(label_code_expr(c, v, null_token, unknown)) for c, v in vocabularies.items()
                            if c in df.columns})
 
 

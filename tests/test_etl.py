@@ -7,6 +7,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from riskloom.operators import layers, rollups
+from riskloom.operators import prepare as P
 from riskloom.operators.features import application_features
 from riskloom.plans import etl, etl_sql
 from riskloom.sources.schemas import APPLICATION_TRAIN, RAW_SCHEMAS
@@ -186,3 +187,30 @@ def test_gold_plan_stays_in_the_jvm_without_windows(spark):
     plan = etl.gold_etl(spark, table_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Window" not in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_corrected_mode_keeps_real_zeros(spark):
+    # Made-up applicants: 1 has loans whose mean age is exactly 0, 2 has no loans, 3 has zero income.
+    apps = application_features(_app(spark, [
+        {"SK_ID_CURR": 1, "TARGET": 0, "AMT_INCOME_TOTAL": 10.0, "AMT_CREDIT": 20.0},
+        {"SK_ID_CURR": 2, "TARGET": 0, "AMT_INCOME_TOTAL": 10.0, "AMT_CREDIT": 20.0},
+        {"SK_ID_CURR": 3, "TARGET": 0, "AMT_INCOME_TOTAL": 0.0, "AMT_CREDIT": 20.0}]))
+    history = {c: F.lit(0).cast("double") for c in layers.HISTORY_COLUMNS}
+    history["bureau_total_loans"] = F.when(F.col("SK_ID_CURR") == 2, 0).otherwise(2).cast("long")
+    history["bureau_avg_credit_age_years"] = F.when(F.col("SK_ID_CURR") == 3, 2.0).otherwise(0.0)
+    silver = layers.cross_table_ratios(apps.withColumns(history))
+    default = {r.SK_ID_CURR: r for r in layers.gold_features(silver).collect()}
+    corrected = {r.SK_ID_CURR: r for r in layers.gold_features(silver, corrected=True).collect()}
+    assert default[1].credit_age_bin == "no_history" and corrected[1].credit_age_bin == "new"
+    assert corrected[2].credit_age_bin == "no_history"
+    assert default[3].dti_risk_bin == "very_high" and corrected[3].dti_risk_bin == "unknown"
+
+
+def test_fixed_unknown_code(spark):
+    train = spark.createDataFrame([("a",), ("b",)], "c string")
+    codes = P.fit_label_codes(train, ["c"])
+    test = spark.createDataFrame([(1, "zz"), (2, "a")], "SK_ID_CURR long, c string")
+    got = {r.SK_ID_CURR: r.code for r in P.apply_label_codes(test, codes, ["c"], unknown=-1).collect()}
+    assert got == {1: -1, 2: 0}
+    inline = P.encode_categoricals(test, P.codes_to_dict(codes), unknown=-1)
+    assert {r.SK_ID_CURR: r.c for r in inline.collect()} == {1: -1.0, 2: 0.0}
