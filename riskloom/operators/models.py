@@ -197,10 +197,23 @@ def class_weight_map(counts: dict[int, int], mode: str) -> dict[int, float]:
     return {c: (n / (2.0 * k)) if k else 1.0 for c, k in ((0, n0), (1, n1))}
 
 
+ROWS_PER_FIT_PARTITION = 250_000
+
+
 def _with_weight(df: DataFrame, weights: dict[int, float]) -> DataFrame:
     return df.withColumn("weight", prep_ops.weight_column(weights))
 
 
+def sized_for_fitting(df: DataFrame, rows: int) -> DataFrame:
+    """Merge (without a shuffle) partitions down to about ``ROWS_PER_FIT_PARTITION`` rows each.
+
+    Iterative MLlib fits run several jobs per round or level, so tiny
+    partitions only add task overhead; large inputs keep their partitioning.
+    """
+    wanted = max(1, math.ceil(rows / ROWS_PER_FIT_PARTITION))
+    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
+
+
 def probability_of_default(prob_col: str) -> F.Column:
     return vector_to_array(F.col(prob_col))[1]
 
@@ -211,8 +224,9 @@ def fit_logistic(encoded: DataFrame, prep: Prep, preset: LogisticPreset = LOGIST
     MLlib minimises (1/Σw)·Σ wᵢ·ℓᵢ + (λ/2)‖β‖²; with λ = 1/(C·Σw) that has the
     same optimum as ½‖β‖² + C·Σ wᵢ·ℓᵢ. The intercept is not penalised.
     """
-    weights = class_weight_map(class_counts(encoded), preset.weight_mode)
-    data = _with_weight(linear_input(encoded, prep), weights)
+    counts = class_counts(encoded)
+    weights = class_weight_map(counts, preset.weight_mode)
+    data = sized_for_fitting(_with_weight(linear_input(encoded, prep), weights), sum(counts.values()))
     total_weight = data.agg(F.sum("weight")).first()[0]
     lr = LogisticRegression(featuresCol="features", labelCol=LABEL, weightCol="weight",
                             regParam=1.0 / (preset.c * total_weight), elasticNetParam=0.0,
@@ -222,8 +236,9 @@ def fit_logistic(encoded: DataFrame, prep: Prep, preset: LogisticPreset = LOGIST
 
 def fit_forest(encoded: DataFrame, prep: Prep, preset: ForestPreset = FOREST_PRESET) -> RandomForestClassificationModel:
     """Class-weighted random forest on median-filled inputs."""
-    weights = class_weight_map(class_counts(encoded), preset.weight_mode)
-    data = _with_weight(forest_input(encoded, prep), weights)
+    counts = class_counts(encoded)
+    weights = class_weight_map(counts, preset.weight_mode)
+    data = sized_for_fitting(_with_weight(forest_input(encoded, prep), weights), sum(counts.values()))
     rf = RandomForestClassifier(featuresCol="features", labelCol=LABEL, weightCol="weight",
                                 numTrees=preset.num_trees, maxDepth=preset.max_depth,
                                 minInstancesPerNode=preset.min_rows_per_leaf,
@@ -262,7 +277,13 @@ def forest_arrays(model: RandomForestClassificationModel, spark: SparkSession, n
 
 
 def truncate_gbt(spark: SparkSession, model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
-    """A boosted model made of the first ``rounds`` trees of ``model``."""
+    """A boosted model made of the first ``rounds`` trees of ``model``.
+
+    MLlib has no public call that keeps a prefix of a fitted ensemble, so the
+    JVM model is rebuilt from the first trees and weights with the model
+    class's own constructor; the result saves, loads and scores like any
+    fitted model.
+    """
     if rounds >= model.getNumTrees:
         return model
     sc = spark.sparkContext
@@ -349,8 +370,10 @@ def fit_boosted(train: DataFrame, val: DataFrame, prep: Prep, preset: BoostPrese
                 early_stopping: bool = True) -> BoostResult:
     """Fit a boosted preset; with early stopping, keep the earliest best validation round."""
     spark = train.sparkSession
-    weights = class_weight_map(class_counts(train), preset.weight_mode)
-    data = _with_weight(boosted_input(train, prep), weights).select("features", LABEL, "weight")
+    counts = class_counts(train)
+    weights = class_weight_map(counts, preset.weight_mode)
+    data = sized_for_fitting(_with_weight(boosted_input(train, prep), weights).select("features", LABEL, "weight"),
+                             sum(counts.values()))
     total_weight = data.agg(F.sum("weight")).first()[0]
     if not early_stopping:
         model = _gbt(preset, preset.max_rounds, total_weight).fit(data)
