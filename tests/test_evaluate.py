@@ -102,7 +102,7 @@ def test_approval_never_falls_as_threshold_rises(spark):
     assert all(a1 <= a2 for (_, a1), (_, a2) in zip(sweep, sweep[1:]))
 
 
-# Published threshold table of the reference model (threshold, approval %, default rate %).
+# A published threshold table of a boosted credit-scoring model (threshold, approval %, default rate %).
 PUBLISHED = [(0.10, 6.19, 0.84), (0.15, 14.83, 1.07), (0.20, 24.70, 1.50), (0.25, 34.46, 1.90),
              (0.30, 43.44, 2.22), (0.35, 51.63, 2.65), (0.40, 58.87, 3.01), (0.45, 65.54, 3.40),
              (0.50, 71.35, 3.76), (0.55, 76.77, 4.24), (0.60, 81.76, 4.74), (0.65, 86.15, 5.27),
