@@ -141,6 +141,23 @@ def pr_curve(scores: DataFrame, by=None, label: str = "label", score: str = "sco
         _ratio(F.col("P"), F.col("P") + F.col("N")).alias("baseline"))
 
 
+def auc_from_bins(counts: DataFrame, by=None, bin_col: str = "bin") -> DataFrame:
+    """ROC-AUC per group from (group, ordered bin, pos, neg) counts; a bin's pairs count as ties.
+
+    The counts table has at most (groups × bins) rows, so the running sum
+    over bins runs on a bounded table.
+    """
+    keys = _by(by)
+    group = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+    below = F.coalesce(F.sum("neg").over(group.orderBy(bin_col).rowsBetween(Window.unboundedPreceding, -1)),
+                       F.lit(0))
+    return (counts.withColumns({"_below": below, "P": F.sum("pos").over(group), "N": F.sum("neg").over(group)})
+            .groupBy(*keys)
+            .agg(F.sum(F.col("pos").cast("double") * (F.col("_below") + 0.5 * F.col("neg"))).alias("_w"),
+                 F.first("P").alias("P"), F.first("N").alias("N"))
+            .select(*keys, _ratio(F.col("_w"), F.col("P").cast("double") * F.col("N")).alias("roc_auc")))
+
+
 def binned_roc_auc(scores: DataFrame, by=None, label: str = "label", score: str = "score",
                    bins: int = 1000) -> DataFrame:
     """ROC-AUC after grouping scores (probabilities in [0, 1]) into at most ``bins`` equal bins.
@@ -154,13 +171,7 @@ def binned_roc_auc(scores: DataFrame, by=None, label: str = "label", score: str
               .withColumn("_bin", F.least(F.greatest(F.floor(F.col("_score") * bins), F.lit(0)), F.lit(bins - 1)))
               .groupBy(*keys, "_bin")
               .agg(F.count_if(F.col("_label") == 1).alias("pos"), F.count_if(F.col("_label") == 0).alias("neg")))
-    group = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
-    below = F.coalesce(F.sum("neg").over(group.orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return (binned.withColumns({"_below": below, "P": F.sum("pos").over(group), "N": F.sum("neg").over(group)})
-            .groupBy(*keys)
-            .agg(F.sum(F.col("pos").cast("double") * (F.col("_below") + 0.5 * F.col("neg"))).alias("_w"),
-                 F.first("P").alias("P"), F.first("N").alias("N"))
-            .select(*keys, _ratio(F.col("_w"), F.col("P").cast("double") * F.col("N")).alias("roc_auc")))
+    return auc_from_bins(binned, keys, "_bin")
 
 
 def threshold_counts(scores: DataFrame, thresholds: Sequence[float], by=None, label: str = "label",

@@ -48,7 +48,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import evaluate as ev
 from riskloom.operators import prepare as prep_ops
 from riskloom.operators.trees import Forest, read_forest, staged_margins
-from riskloom.session import fresh_scratch_path
+from riskloom.session import ensure_package_on_executors, fresh_scratch_path
 
 KEY = "SK_ID_CURR"
 LABEL = "TARGET"
@@ -75,7 +75,7 @@ class BoostPreset:
 
 
 XGB_PRESET = BoostPreset("xgb", 500, 0.05, 6, 1, 0.8, 0.8, 50.0, "ratio")
-LGB_PRESET = BoostPreset("lgb", 1000, 0.03, 6, 100, 1.0, 0.8, None, "balanced", first_budget=200)
+LGB_PRESET = BoostPreset("lgb", 1000, 0.03, 6, 100, 1.0, 0.8, None, "balanced")
 
 
 @dataclass(frozen=True)
@@ -208,10 +208,10 @@ def sized_for_fitting(df: DataFrame, rows: int) -> DataFrame:
     """Merge (without a shuffle) partitions down to about ``ROWS_PER_FIT_PARTITION`` rows each.
 
     Iterative MLlib fits run several jobs per round or level, so tiny
-    partitions only add task overhead; large inputs keep their partitioning.
+    partitions only add task overhead. ``coalesce`` never adds partitions, so
+    large inputs keep their partitioning.
     """
-    wanted = max(1, math.ceil(rows / ROWS_PER_FIT_PARTITION))
-    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
+    return df.coalesce(max(1, math.ceil(rows / ROWS_PER_FIT_PARTITION)))
 
 
 def probability_of_default(prob_col: str) -> F.Column:
@@ -303,31 +303,58 @@ def truncate_gbt(spark: SparkSession, model: GBTClassificationModel, rounds: int
     return truncated
 
 
-def staged_auc(forest: Forest, val_vectors: DataFrame, key: str = KEY) -> DataFrame:
+EXACT_TRACE_ROWS = 50_000_000
+TRACE_BINS = 1 << 16
+
+
+def staged_auc(forest: Forest, val_vectors: DataFrame, key: str = KEY, rows: int | None = None) -> DataFrame:
     """Validation ROC-AUC of the first r trees, for every r: (round, roc_auc).
 
     Cumulative margins are computed per Arrow batch with NumPy (the trees are
-    shipped inside the function); the exact AUC per round then runs as one
-    grouped evaluation of the long (round, row) table.
+    shipped inside the function). While (rows × rounds) stays under
+    ``EXACT_TRACE_ROWS`` the long (round, row) table goes through the exact
+    AUC; above it each batch first reduces its scores to per-round histograms
+    of ``TRACE_BINS`` probability bins, so only (rounds × bins) partial counts
+    cross the shuffle and scores sharing a bin count as ties.
     """
+    ensure_package_on_executors(val_vectors.sparkSession)
     n_features = forest.n_features
     rounds = len(forest.trees)
+    rows = rows if rows is not None else val_vectors.count()
+
+    def matrix(pdf):
+        return np.stack(pdf["_x"].to_numpy()).reshape(len(pdf), n_features)
 
     def margins(batches):
         for pdf in batches:
             if pdf.empty:
                 continue
-            X = np.stack(pdf["_x"].to_numpy()).reshape(len(pdf), n_features)
-            m = staged_margins(forest, X)
+            m = staged_margins(forest, matrix(pdf))
             yield pd.DataFrame({
                 "round": np.tile(np.arange(1, rounds + 1, dtype=np.int32), len(pdf)),
                 "label": np.repeat(pdf[LABEL].to_numpy(dtype=np.int32), rounds),
                 "score": m.reshape(-1),
             })
 
-    rows = val_vectors.select(key, LABEL, vector_to_array("features").alias("_x"))
-    long = rows.mapInPandas(margins, "round int, label int, score double")
-    return ev.roc_auc(long, by="round")
+    def histograms(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            prob = 1.0 / (1.0 + np.exp(-2.0 * staged_margins(forest, matrix(pdf))))
+            bins = np.minimum((prob * TRACE_BINS).astype(np.int64), TRACE_BINS - 1)
+            labels = pdf[LABEL].to_numpy(dtype=np.int64)
+            r = np.broadcast_to(np.arange(1, rounds + 1), bins.shape)
+            frame = pd.DataFrame({"round": r.reshape(-1), "bin": bins.reshape(-1),
+                                  "pos": np.repeat(labels == 1, rounds), "neg": np.repeat(labels == 0, rounds)})
+            yield frame.groupby(["round", "bin"], as_index=False)[["pos", "neg"]].sum().astype(
+                {"round": np.int32, "bin": np.int64, "pos": np.int64, "neg": np.int64})
+
+    vectors = val_vectors.select(key, LABEL, vector_to_array("features").alias("_x"))
+    if rows * rounds <= EXACT_TRACE_ROWS:
+        return ev.roc_auc(vectors.mapInPandas(margins, "round int, label int, score double"), by="round")
+    counts = (vectors.mapInPandas(histograms, "round int, bin long, pos long, neg long")
+              .groupBy("round", "bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))
+    return ev.auc_from_bins(counts, by="round")
 
 
 def stopping_round(trace: list[tuple[int, float]], patience: int, limit: int, fitted: int) -> tuple[int | None, int]:

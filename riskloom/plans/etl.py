@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import features as feat
@@ -112,22 +112,23 @@ def write_layers(spark: SparkSession, source_dir: str, out_dir: str, source_form
     """
     tables = read_raw(spark, source_dir) if source_format == "csv" else read_tables(spark, source_dir)
     silver_path, gold_path = f"{out_dir.rstrip('/')}/silver", f"{out_dir.rstrip('/')}/gold"
-    silver_counts, gold_counts = Observation("silver"), Observation("gold")
-    out = layers.silver_all(tables).observe(silver_counts, *_part_counts())
+    out = layers.silver_all(tables)
     (out.repartition(files) if files else out.hint("rebalance", "part")).write.mode("overwrite") \
         .partitionBy("part").parquet(silver_path)
     silver = read_layer(spark, silver_path)
-    gold = layers.gold_features(silver, keep=("part",)).observe(gold_counts, *_part_counts())
+    gold = layers.gold_features(silver, keep=("part",))
     (gold.repartition(files) if files else gold.hint("rebalance", "part")).write.mode("overwrite") \
         .partitionBy("part").parquet(gold_path)
-    log.info("silver rows %s, gold rows %s", silver_counts.get, gold_counts.get)
+    counts = {name: _part_counts(read_layer(spark, path)) for name, path in (("silver", silver_path),
+                                                                           ("gold", gold_path))}
+    log.info("silver rows %s, gold rows %s", counts["silver"], counts["gold"])
     return {"silver": silver_path, "gold": gold_path,
-            "silver_rows": dict(silver_counts.get), "gold_rows": dict(gold_counts.get)}
+            "silver_rows": counts["silver"], "gold_rows": counts["gold"]}
 
 
-def _part_counts():
-    """Row counts per part, gathered while writing (``observe``), so no extra job counts them."""
-    return (F.count_if(F.col("part") == "train").alias("train"), F.count_if(F.col("part") == "test").alias("test"))
+def _part_counts(stored: DataFrame) -> dict[str, int]:
+    """Rows per part of a stored layer (a count Parquet answers from file metadata)."""
+    return {r["part"]: int(r["n"]) for r in stored.groupBy("part").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
 def read_stored_layer(spark: SparkSession, path: str, part: str) -> DataFrame:

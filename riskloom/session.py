@@ -11,10 +11,12 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[str, str] = {}
+_SHIPPED: set[str] = set()
 
 
 def build_session(master: str = "local[*]", app_name: str = "riskloom",
@@ -95,3 +97,27 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def ensure_package_on_executors(spark: SparkSession) -> None:
+    """Make this package importable by Python workers before Pandas functions run.
+
+    Functions handed to ``mapInPandas`` refer to this package's modules, so
+    the workers must import it. A cluster deployment ships it with the job
+    (``spark-submit --py-files``) or installs it; in local mode the package is
+    zipped once per application and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="riskloom-package-"), "riskloom.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

@@ -85,3 +85,15 @@ def test_bundle_round_trip_scores_identically(spark, labelled, scratch):
     after = M.score_encoded(loaded.models, loaded.prep, encoded.repartition(3)).orderBy("SK_ID_CURR").toPandas()
     assert np.allclose(before.drop(columns="SK_ID_CURR").to_numpy(), after.drop(columns="SK_ID_CURR").to_numpy(),
                        atol=0, rtol=0)
+
+
+def test_histogram_trace_matches_exact_trace(spark, labelled, monkeypatch):
+    encoded, prep = labelled
+    preset = dataclasses.replace(M.XGB_PRESET, max_rounds=8, first_budget=8, max_depth=3, min_child_hessian=None)
+    result = M.fit_boosted(encoded, None, prep, preset, early_stopping=False)
+    vectors = M.boosted_input(encoded, prep).select("SK_ID_CURR", "TARGET", "features")
+    exact = {r["round"]: r.roc_auc for r in M.staged_auc(result.forest, vectors).collect()}
+    monkeypatch.setattr(M, "EXACT_TRACE_ROWS", 0)
+    binned = {r["round"]: r.roc_auc for r in M.staged_auc(result.forest, vectors).collect()}
+    assert set(exact) == set(binned) == set(range(1, 9))
+    assert all(abs(exact[r] - binned[r]) < 1e-3 for r in exact)
