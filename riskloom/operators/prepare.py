@@ -210,7 +210,8 @@ def class_weights(df: DataFrame, label: str = LABEL) -> DataFrame:
         "_n": F.sum("n_c").over(whole),
         "_n0": F.sum(F.when(F.col(label) == 0, F.col("n_c"))).over(whole),
         "_n1": F.sum(F.when(F.col(label) == 1, F.col("n_c"))).over(whole)})
-    ratio = c.select(F.lit("ratio").alias("mode"), label, F.when(F.col(label) == 1, F.col("_n0") / F.col("_n1"))
+    ratio = c.select(F.lit("ratio").alias("mode"), label,
+                     F.when(F.col(label) == 1, F.try_divide(F.col("_n0").cast("double"), F.col("_n1").cast("double")))
                      .otherwise(F.lit(1.0)).alias("weight"))
     balanced = c.select(F.lit("balanced").alias("mode"), label, (F.col("_n") / (2.0 * F.col("n_c"))).alias("weight"))
     return ratio.unionByName(balanced)

@@ -44,7 +44,8 @@ def conform(df: DataFrame, declared: T.StructType, table: str = "") -> DataFrame
     """Cast declared columns to their declared types, by name; keep all rows.
 
     Declared columns that are absent are added as typed NULLs (and reported),
-    so downstream formulas see the column; undeclared columns pass through.
+    so downstream formulas see the column; undeclared columns pass through. A
+    value that does not parse as its declared type becomes NULL.
     """
     problems = schema_problems(df, declared)
     for problem in problems:
@@ -55,7 +56,8 @@ def conform(df: DataFrame, declared: T.StructType, table: str = "") -> DataFrame
         if field.name in present:
             column = F.col(field.name)
             if df.schema[field.name].dataType != field.dataType:
-                column = column.cast(field.dataType)
+                # A value that does not parse becomes NULL instead of failing the job.
+                column = column.try_cast(field.dataType)
             exprs.append(column.alias(field.name))
         else:
             exprs.append(F.lit(None).cast(field.dataType).alias(field.name))

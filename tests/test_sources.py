@@ -50,3 +50,11 @@ def test_score_writers(spark, scratch):
     assert spark.read.parquet(os.path.join(scratch, "p")).columns == list(io.SCORE_COLUMNS)
     csv = spark.read.option("header", True).csv(os.path.join(scratch, "c"))
     assert csv.columns == list(io.EXPORT_COLUMNS) and csv.count() == 1
+
+
+def test_unparseable_values_become_null(spark):
+    # Made-up raw text with one value that is not a number.
+    df = spark.createDataFrame([("1", "0", "C"), ("2", "oops", "X")], "SK_ID_BUREAU string, MONTHS_BALANCE string, "
+                                                                      "STATUS string")
+    out = io.conform(df, RAW_SCHEMAS["bureau_balance"], "bureau_balance").orderBy("SK_ID_BUREAU").collect()
+    assert [r.MONTHS_BALANCE for r in out] == [0, None] and len(out) == 2
