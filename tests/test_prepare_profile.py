@@ -120,3 +120,14 @@ def test_approximate_profiles_stay_within_rank_error(spark):
         rank = np.searchsorted(xs, value, side="left")
         assert abs(rank - len(xs) / 2) <= 0.01 * len(xs) + 1
         assert exact[t] == pytest.approx(np.median(xs))
+
+
+def test_inline_codes_survive_quotes_and_accents(spark):
+    # Made-up category values with a quote, a backslash, an accent and a trailing space.
+    values = ["O'Brien", "a\\b", "Coopérative — nord", "Retail", "Retail "]
+    train = spark.createDataFrame([(v,) for v in values], "c string")
+    codes = P.fit_label_codes(train, ["c"])
+    expected = {r.value: float(r.code) for r in codes.collect()}
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "SK_ID_CURR long, c string")
+    got = {values[r.SK_ID_CURR]: r.c for r in P.encode_categoricals(rows, P.codes_to_dict(codes)).collect()}
+    assert got == expected and len(set(got.values())) == 5
