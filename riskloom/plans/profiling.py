@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import profile as prof
 from riskloom.plans.store import stored_gold
-from riskloom.sources.io import read_table, read_tables
+from riskloom.sources.io import read_table, read_tables, schema_problems
+from riskloom.sources.schemas import RAW_SCHEMAS
 
 GOLD_FEATURE_EXCLUDE = ("SK_ID_CURR", "TARGET")
 
@@ -32,6 +33,19 @@ def raw_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.raw_table_audit(read_tables(spark, data_dir))
 
 
+def schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Differences between each raw file's columns and types and the declared schemas.
+
+    One row per problem (missing column, or a column of another type); no rows
+    when every table matches. Only file schemas are read.
+    """
+    rows = []
+    for name, declared in RAW_SCHEMAS.items():
+        found = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+        rows += [(name, problem) for problem in schema_problems(found, declared)]
+    return spark.createDataFrame(rows, "table string, problem string")
+
+
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Defaulted and repaid training applicants, with each class's share."""
     app = read_table(spark, data_dir, "application_train").select("TARGET")

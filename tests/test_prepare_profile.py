@@ -8,6 +8,7 @@ import pytest
 from riskloom.operators import prepare as P
 from riskloom.operators import profile as prof
 from riskloom.plans import etl, modeling, modeling_sql, profiling, profiling_sql
+from riskloom.sources.schemas import RAW_SCHEMAS
 from tests.conftest import differences, duck, table_dir
 
 
@@ -131,3 +132,17 @@ def test_inline_codes_survive_quotes_and_accents(spark):
     rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "SK_ID_CURR long, c string")
     got = {values[r.SK_ID_CURR]: r.c for r in P.encode_categoricals(rows, P.codes_to_dict(codes)).collect()}
     assert got == expected and len(set(got.values())) == 5
+
+
+def test_schema_audit_lists_problems(spark, scratch):
+    assert profiling.schema_audit(spark, table_dir("sf0.01")).count() == 0
+    source = table_dir("sf0.001")
+    for name in RAW_SCHEMAS:
+        df = spark.read.parquet(f"{source}/{name}.parquet")
+        if name == "bureau_balance":
+            # A made-up defect: months stored as text and the status column missing.
+            df = df.withColumn("MONTHS_BALANCE", df["MONTHS_BALANCE"].cast("string")).drop("STATUS")
+        df.write.parquet(f"{scratch}/{name}.parquet")
+    problems = {(r.table, r.problem) for r in profiling.schema_audit(spark, scratch).collect()}
+    assert problems == {("bureau_balance", "column MONTHS_BALANCE is string, declared int"),
+                        ("bureau_balance", "missing column STATUS")}
