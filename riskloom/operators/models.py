@@ -480,20 +480,18 @@ _MODEL_CLASSES = {"lr": LogisticRegressionModel, "rf": RandomForestClassificatio
 
 
 def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> None:
-    """Write models (MLlib format), preparation tables (Parquet) and metadata (JSON) under ``path``."""
+    """Write models (MLlib format), preparation tables (Parquet) and metadata (JSON) under a new ``path``."""
     for name, model in bundle.models.items():
-        model.write().overwrite().save(f"{path}/models/{name}")
+        model.write().save(f"{path}/models/{name}")
     codes = [(c, v, i) for c, vals in bundle.prep.vocab.items() for i, v in enumerate(vals)]
-    spark.createDataFrame(codes, "column_name string, value string, code int").write.mode("overwrite") \
-        .parquet(f"{path}/label_codes")
+    spark.createDataFrame(codes, "column_name string, value string, code int").write.parquet(f"{path}/label_codes")
     spark.createDataFrame([(c, float(v)) for c, v in bundle.prep.fills.items()], "feature string, fill double") \
-        .write.mode("overwrite").parquet(f"{path}/fills")
+        .write.parquet(f"{path}/fills")
     spark.createDataFrame([(c, float(m), float(s)) for c, (m, s) in bundle.prep.scaler.items()],
-                          "feature string, mean double, scale double").write.mode("overwrite").parquet(f"{path}/scaler")
+                          "feature string, mean double, scale double").write.parquet(f"{path}/scaler")
     info = {"features": bundle.prep.features, "categorical": bundle.prep.categorical,
             "numeric": bundle.prep.numeric, "metadata": bundle.metadata}
-    spark.createDataFrame([(json.dumps(info),)], "bundle string").coalesce(1).write.mode("overwrite") \
-        .text(f"{path}/bundle_info")
+    spark.createDataFrame([(json.dumps(info),)], "bundle string").coalesce(1).write.text(f"{path}/bundle_info")
 
 
 def load_bundle(spark: SparkSession, path: str) -> Bundle:

@@ -101,23 +101,24 @@ def gold_test_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_layers(spark: SparkSession, source_dir: str, out_dir: str, source_format: str = "parquet",
-                 files: int | None = None) -> dict[str, str]:
+                 files: int | None = None, mode: str = "errorifexists") -> dict[str, str]:
     """Build and store Silver and Gold for training and test applicants.
 
     Silver is computed in one pass for both (see ``layers.silver_all``) and
     written partitioned by ``part``; Gold is then built from the stored Silver
     and written the same way. ``source_format`` 'csv' reads the headed CSV
-    exports instead of Parquet tables. Returns the two layer paths and the
-    rows written per part.
+    exports instead of Parquet tables. Existing layers are only replaced with
+    ``mode="overwrite"``. Returns the two layer paths and the rows written per
+    part.
     """
     tables = read_raw(spark, source_dir) if source_format == "csv" else read_tables(spark, source_dir)
     silver_path, gold_path = f"{out_dir.rstrip('/')}/silver", f"{out_dir.rstrip('/')}/gold"
     out = layers.silver_all(tables)
-    (out.repartition(files) if files else out.hint("rebalance", "part")).write.mode("overwrite") \
+    (out.repartition(files) if files else out.hint("rebalance", "part")).write.mode(mode) \
         .partitionBy("part").parquet(silver_path)
     silver = read_layer(spark, silver_path)
     gold = layers.gold_features(silver, keep=("part",))
-    (gold.repartition(files) if files else gold.hint("rebalance", "part")).write.mode("overwrite") \
+    (gold.repartition(files) if files else gold.hint("rebalance", "part")).write.mode(mode) \
         .partitionBy("part").parquet(gold_path)
     counts = {name: _part_counts(read_layer(spark, path)) for name, path in (("silver", silver_path),
                                                                            ("gold", gold_path))}

@@ -18,7 +18,7 @@ from riskloom.operators import prepare as P
 from riskloom.operators.profile import exact_percentiles
 from riskloom.operators.trees import Forest, read_forest
 from riskloom.plans.modeling import ensure_training_run, load_run_bundle
-from riskloom.plans.store import RUN_LOCK, path_exists, stored_gold, write_marker
+from riskloom.plans.store import ensure_built, stored_gold
 from riskloom.sources.io import read_table
 
 KEY, LABEL = "SK_ID_CURR", "TARGET"
@@ -50,18 +50,17 @@ def sample_rows(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
 
 def _ensure_shap(spark: SparkSession, data_dir: str, which: str) -> str:
     run = ensure_training_run(spark, data_dir)
-    path = f"{run}/shap_{which}"
-    with RUN_LOCK:
-        if not path_exists(spark, f"{path}/_complete"):
-            bundle = load_run_bundle(spark, data_dir)
-            forest = _forest(spark, bundle, run, EXPLAINED_MODEL)
-            if which == "validation":
-                rows = spark.read.parquet(f"{run}/encoded").where(F.col("part") == "validation")
-            else:
-                rows = M.encode(stored_gold(spark, data_dir)[1], bundle.prep, keep=(KEY,))
-            X.shap_values(rows, forest, bundle.prep.features, KEY).write.mode("overwrite").parquet(f"{path}/rows")
-            write_marker(spark, f"{path}/_complete")
-    return f"{path}/rows"
+
+    def build(path: str) -> None:
+        bundle = load_run_bundle(spark, data_dir)
+        forest = _forest(spark, bundle, run, EXPLAINED_MODEL)
+        if which == "validation":
+            rows = spark.read.parquet(f"{run}/encoded").where(F.col("part") == "validation")
+        else:
+            rows = M.encode(stored_gold(spark, data_dir)[1], bundle.prep, keep=(KEY,))
+        X.shap_values(rows, forest, bundle.prep.features, KEY).write.parquet(f"{path}/rows")
+
+    return f"{ensure_built(spark, f'{run}/shap_{which}', build)}/rows"
 
 
 def tree_shap(spark: SparkSession, data_dir: str) -> DataFrame:

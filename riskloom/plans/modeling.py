@@ -18,7 +18,7 @@ from riskloom.operators import evaluate as ev
 from riskloom.operators import models as M
 from riskloom.operators import prepare as P
 from riskloom.plans.etl import gold_etl
-from riskloom.plans.store import RUN_LOCK, path_exists, run_path, stored_gold, write_marker
+from riskloom.plans.store import ensure_built, run_path, stored_gold
 from riskloom.session import fresh_scratch_path
 from riskloom.sources.io import export_scores_csv, read_table, write_scores
 
@@ -98,17 +98,14 @@ def standardize_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- the training run ------------------------------------------------------------------------
 
-def ensure_training_run(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
-    """Train, evaluate and save the four models for a data folder unless already saved."""
-    path = path or run_path(spark, data_dir)
-    with RUN_LOCK:
-        if not path_exists(spark, f"{path}/_complete"):
-            train_and_save(spark, data_dir, path)
-    return path
+def ensure_training_run(spark: SparkSession, data_dir: str) -> str:
+    """Path of the data folder's saved training run, training and saving one if there is none."""
+    return ensure_built(spark, f"{run_path(spark, data_dir)}/training",
+                        lambda attempt: train_and_save(spark, data_dir, attempt))
 
 
 def train_and_save(spark: SparkSession, data_dir: str, path: str, exclude=()) -> None:
-    """The full training run, writing every artefact under ``path``.
+    """The full training run, writing every artefact under ``path`` (a new folder).
 
     ``exclude`` leaves sensitive columns (such as CODE_GENDER) out of every model.
     """
@@ -116,7 +113,7 @@ def train_and_save(spark: SparkSession, data_dir: str, path: str, exclude=()) ->
     feats, cats, nums, vocab = M.fit_vocab(gold, exclude)
     prep0 = M.Prep(feats, cats, nums, vocab)
     split = P.stratified_split(gold)
-    M.encode(split, prep0, keep=(KEY, LABEL, "part")).write.mode("overwrite").parquet(f"{path}/encoded")
+    M.encode(split, prep0, keep=(KEY, LABEL, "part")).write.parquet(f"{path}/encoded")
     encoded = spark.read.parquet(f"{path}/encoded")
     train, val = encoded.where(F.col("part") == "train"), encoded.where(F.col("part") == "validation")
     prep = M.fit_fill_and_scale(train, prep0)
@@ -130,7 +127,7 @@ def train_and_save(spark: SparkSession, data_dir: str, path: str, exclude=()) ->
     scored = M.score_encoded(models, prep, val, keep=(KEY, LABEL))
     long = scored.unpivot([KEY, LABEL], [f"TARGET_{m}" for m in models], "model", "score").select(
         F.regexp_replace("model", "^TARGET_", "").alias("model"), KEY, LABEL, "score")
-    long.write.mode("overwrite").parquet(f"{path}/validation_scores")
+    long.write.parquet(f"{path}/validation_scores")
     val_scores = spark.read.parquet(f"{path}/validation_scores")
     trace_rows = []
     for name in ("xgb", "lgb"):
@@ -138,11 +135,11 @@ def train_and_save(spark: SparkSession, data_dir: str, path: str, exclude=()) ->
         for r, auc in result.trace:
             trace_rows.append((name, int(r), None if auc is None else float(auc), int(r) == result.best_round))
     spark.createDataFrame(trace_rows, "model string, round int, roc_auc double, is_best boolean") \
-        .write.mode("overwrite").parquet(f"{path}/boosting_trace")
+        .write.parquet(f"{path}/boosting_trace")
     metrics = (ev.roc_auc(val_scores, "model", LABEL, "score")
                .join(ev.average_precision(val_scores, "model", LABEL, "score"), "model")
                .select("model", "roc_auc", F.col("average_precision").alias("pr_auc")))
-    metrics.write.mode("overwrite").parquet(f"{path}/metrics")
+    metrics.write.parquet(f"{path}/metrics")
     quality = {r["model"]: (r["roc_auc"], r["pr_auc"]) for r in spark.read.parquet(f"{path}/metrics").collect()}
     facts = encoded.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("part") == "validation").alias("v"),
                         F.avg(F.col(LABEL).cast("double")).alias("rate")).first()
@@ -156,9 +153,7 @@ def train_and_save(spark: SparkSession, data_dir: str, path: str, exclude=()) ->
     M.save_bundle(spark, M.Bundle(prep, models, metadata), f"{path}/bundle")
     record = [({m: (q[0], q[1]) for m, q in quality.items()}, feats, cats, nums,
                int(facts["n"]), int(facts["v"]), float(facts["rate"]))]
-    spark.createDataFrame(record, RUN_METADATA_SCHEMA).coalesce(1).write.mode("overwrite") \
-        .json(f"{path}/bundle/run_metadata")
-    write_marker(spark, f"{path}/_complete")
+    spark.createDataFrame(record, RUN_METADATA_SCHEMA).coalesce(1).write.json(f"{path}/bundle/run_metadata")
 
 
 def model_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,22 +251,18 @@ def score_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> Dat
 
 def ensure_full_logistic(spark: SparkSession, data_dir: str) -> str:
     """Fit the logistic regression on all labelled applicants once; save it with its preparation."""
-    path = f"{run_path(spark, data_dir)}/full_logistic"
-    with RUN_LOCK:
-        if path_exists(spark, f"{path}/_complete"):
-            return path
+    def build(path: str) -> None:
         encoded, prep0 = _encoded_gold(spark, data_dir)
-        encoded.write.mode("overwrite").parquet(f"{path}/encoded")
+        encoded.write.parquet(f"{path}/encoded")
         encoded = spark.read.parquet(f"{path}/encoded")
         prep = M.fit_fill_and_scale(encoded, prep0)
         model = M.fit_logistic(encoded, prep)
         M.save_bundle(spark, M.Bundle(prep, {"lr": model}, {"models": ["lr"]}), f"{path}/bundle")
         rows = [(f, float(c)) for f, c in zip(prep.features, model.coefficients.toArray())]
         rows.append(("(intercept)", float(model.intercept)))
-        spark.createDataFrame(rows, "feature string, coefficient double").write.mode("overwrite") \
-            .parquet(f"{path}/coefficients")
-        write_marker(spark, f"{path}/_complete")
-    return path
+        spark.createDataFrame(rows, "feature string, coefficient double").write.parquet(f"{path}/coefficients")
+
+    return ensure_built(spark, f"{run_path(spark, data_dir)}/full_logistic", build)
 
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -311,33 +302,31 @@ def cross_validate_boosted(spark: SparkSession, data_dir: str, k: int = 5) -> Da
     Folds are fitted concurrently; each fold's held-out rows are scored, and
     the AUC per fold, their mean and population standard deviation reported.
     """
-    path = f"{run_path(spark, data_dir)}/cross_validation"
-    with RUN_LOCK:
-        if not path_exists(spark, f"{path}/_complete"):
-            gold = stored_gold(spark, data_dir)[0]
-            feats, cats, nums, vocab = M.fit_vocab(gold)
-            prep = M.Prep(feats, cats, nums, vocab)
-            M.encode(P.stratified_folds(gold, k=k), prep, keep=(KEY, LABEL, "fold")) \
-                .write.mode("overwrite").parquet(f"{path}/encoded")
-            encoded = spark.read.parquet(f"{path}/encoded")
-
-            def run(fold: int):
-                def fit():
-                    result = M.fit_boosted(encoded.where(F.col("fold") != fold), None, prep, M.XGB_PRESET,
-                                           early_stopping=False)
-                    held_out = encoded.where(F.col("fold") == fold)
-                    return M.score_encoded({"xgb": result.model}, prep, held_out, keep=(KEY, LABEL)) \
-                        .withColumn("fold", F.lit(fold))
-                return fit
-
-            scored = M.fit_in_parallel({i: run(i) for i in range(k)}, workers=k)
-            held = scored[0]
-            for i in range(1, k):
-                held = held.unionByName(scored[i])
-            held.write.mode("overwrite").parquet(f"{path}/held_out")
-            per_fold = ev.roc_auc(spark.read.parquet(f"{path}/held_out"), "fold", LABEL, "TARGET_xgb")
-            per_fold.write.mode("overwrite").parquet(f"{path}/per_fold")
-            write_marker(spark, f"{path}/_complete")
+    def build(path: str) -> None:
+        gold = stored_gold(spark, data_dir)[0]
+        feats, cats, nums, vocab = M.fit_vocab(gold)
+        prep = M.Prep(feats, cats, nums, vocab)
+        M.encode(P.stratified_folds(gold, k=k), prep, keep=(KEY, LABEL, "fold")).write.parquet(f"{path}/encoded")
+        encoded = spark.read.parquet(f"{path}/encoded")
+
+        def run(fold: int):
+            def fit():
+                result = M.fit_boosted(encoded.where(F.col("fold") != fold), None, prep, M.XGB_PRESET,
+                                       early_stopping=False)
+                held_out = encoded.where(F.col("fold") == fold)
+                return M.score_encoded({"xgb": result.model}, prep, held_out, keep=(KEY, LABEL)) \
+                    .withColumn("fold", F.lit(fold))
+            return fit
+
+        scored = M.fit_in_parallel({i: run(i) for i in range(k)}, workers=k)
+        held = scored[0]
+        for i in range(1, k):
+            held = held.unionByName(scored[i])
+        held.write.parquet(f"{path}/held_out")
+        ev.roc_auc(spark.read.parquet(f"{path}/held_out"), "fold", LABEL, "TARGET_xgb").write.parquet(
+            f"{path}/per_fold")
+
+    path = ensure_built(spark, f"{run_path(spark, data_dir)}/cross_validation", build)
     per_fold = spark.read.parquet(f"{path}/per_fold")
     summary = per_fold.agg(F.avg("roc_auc").alias("mean"), F.stddev_pop("roc_auc").alias("std"))
     return (per_fold.select(F.col("fold").cast("string").alias("fold"), "roc_auc")

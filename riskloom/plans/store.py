@@ -3,8 +3,12 @@
 Jobs that read the Gold layer several times (percentiles, drift, model
 preparation, training) read it from a stored copy, built once per table
 folder in one pass for training and test applicants, instead of recomputing
-the whole feature pipeline from the raw tables for every pass. A completion
-marker is written last, so a half-written result is never reused.
+the whole feature pipeline from the raw tables for every pass. The same goes
+for training runs and their explanations.
+
+Every build writes into a new attempt folder and marks it complete last, so
+a half-written attempt (say, after a lost driver) is never reused and nothing
+that exists is ever overwritten; the next call simply builds a new attempt.
 """
 
 from __future__ import annotations
@@ -12,6 +16,8 @@ from __future__ import annotations
 import hashlib
 import os
 import threading
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,23 +44,39 @@ def run_path(spark: SparkSession, data_dir: str) -> str:
     return scratch_path(spark, "runs", fingerprint(data_dir))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Mark a finished build (written last, into the build's own folder)."""
+    spark.createDataFrame([("done",)], "status string").coalesce(1).write.json(path)
+
+
+def complete_attempt(spark: SparkSession, root: str) -> str | None:
+    """The newest attempt folder under ``root`` that carries a completion marker, if any."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    hroot = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hroot):
+        return None
+    done = [(st.getModificationTime(), st.getPath().toString()) for st in fs.listStatus(hroot)
+            if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_complete"))]
+    return max(done)[1] if done else None
 
 
-def write_marker(spark: SparkSession, path: str) -> None:
-    spark.createDataFrame([("done",)], "status string").coalesce(1).write.mode("overwrite").json(path)
+def ensure_built(spark: SparkSession, root: str, build: Callable[[str], None]) -> str:
+    """Path of a complete build under ``root``, running ``build(new_attempt_path)`` if there is none."""
+    with RUN_LOCK:
+        found = complete_attempt(spark, root)
+        if found:
+            return found
+        attempt = f"{root.rstrip('/')}/{uuid.uuid4().hex}"
+        build(attempt)
+        write_marker(spark, f"{attempt}/_complete")
+        return attempt
 
 
 def stored_layers(spark: SparkSession, data_dir: str) -> dict[str, str]:
     """Paths of the stored Silver and Gold layers of a table folder, building them if needed."""
-    base = f"{run_path(spark, data_dir)}/layers"
-    with RUN_LOCK:
-        if not path_exists(spark, f"{base}/_complete"):
-            write_layers(spark, data_dir, base)
-            write_marker(spark, f"{base}/_complete")
+    base = ensure_built(spark, f"{run_path(spark, data_dir)}/layers",
+                        lambda attempt: write_layers(spark, data_dir, attempt))
     return {"silver": f"{base}/silver", "gold": f"{base}/gold"}
 
 

@@ -2,8 +2,9 @@
 
 Every reader binds declared types by column name (a schema handed to the CSV
 reader would bind by position), keeps columns it does not know, and never
-drops a row. Writers overwrite a Parquet or CSV folder; output sizing is left
-to adaptive execution unless a file count is asked for.
+drops a row. Writers write a Parquet or CSV folder and, unless the caller
+passes ``mode="overwrite"``, refuse to replace an existing one; output sizing is
+left to adaptive execution unless a file count is asked for.
 """
 
 from __future__ import annotations
@@ -96,21 +97,21 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_layer(df: DataFrame, path: str, files: int | None = None) -> None:
-    """Overwrite a Parquet folder with ``df``.
+def write_layer(df: DataFrame, path: str, files: int | None = None, mode: str = "errorifexists") -> None:
+    """Write ``df`` as a Parquet folder (``mode="overwrite"`` replaces an existing one).
 
     With ``files`` the output is repartitioned round-robin into that many files;
     otherwise a rebalance hint lets adaptive execution size the output.
     """
     out = df.repartition(files) if files else df.hint("rebalance")
-    out.write.mode("overwrite").parquet(path)
+    out.write.mode(mode).parquet(path)
 
 
-def write_scores(scores: DataFrame, path: str) -> None:
+def write_scores(scores: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write all six prediction columns as Parquet."""
-    write_layer(scores.select(*SCORE_COLUMNS), path)
+    write_layer(scores.select(*SCORE_COLUMNS), path, mode=mode)
 
 
-def export_scores_csv(scores: DataFrame, path: str, cols=EXPORT_COLUMNS) -> None:
+def export_scores_csv(scores: DataFrame, path: str, cols=EXPORT_COLUMNS, mode: str = "errorifexists") -> None:
     """Write a headed CSV of the chosen prediction columns."""
-    scores.select(*cols).hint("rebalance").write.mode("overwrite").option("header", True).csv(path)
+    scores.select(*cols).hint("rebalance").write.mode(mode).option("header", True).csv(path)
