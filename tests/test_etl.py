@@ -1,4 +1,8 @@
-"""Feature layers: hand-worked cases for every rule and quirk, and the reference SQL on real tables."""
+"""Feature layers: hand-worked cases for every rule and quirk, and the reference SQL on real tables.
+
+The applicant, bureau, instalment, card, previous-application and point-of-sale
+rows built inside the hand-worked cases are made up for the tests.
+"""
 
 from __future__ import annotations
 

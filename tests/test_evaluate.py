@@ -9,7 +9,7 @@ import pytest
 
 from riskloom.operators import evaluate as ev
 
-# (score, label) pairs of the worked example, two tied score pairs included.
+# Made-up (score, label) pairs of the worked example, two tied score pairs included.
 EXAMPLE = [(0.9, 1), (0.8, 0), (0.8, 1), (0.6, 0), (0.4, 1), (0.4, 0), (0.2, 0), (0.1, 0)]
 
 
