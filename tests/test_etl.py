@@ -185,6 +185,9 @@ def test_stored_layers_equal_the_jobs(spark, scratch):
     assert differences(stored_test, etl.gold_test_features(spark, path).toPandas()) == []
     silver_test = etl.read_stored_layer(spark, paths["silver"], "test").toPandas()
     assert differences(silver_test, etl.silver_test_features(spark, path).toPandas()) == []
+    with pytest.raises(Exception):
+        etl.write_layers(spark, path, scratch)
+    assert etl.write_layers(spark, path, scratch, mode="overwrite")["gold_rows"] == paths["gold_rows"]
 
 
 def test_gold_plan_stays_in_the_jvm_without_windows(spark):
