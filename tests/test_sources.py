@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from riskloom.__main__ import main
 from riskloom.sources import io
 from riskloom.sources.schemas import CSV_FILE_NAMES, RAW_SCHEMAS, RAW_TABLES
 from tests.conftest import differences, table_dir
@@ -58,3 +59,17 @@ def test_unparseable_values_become_null(spark):
                                                                       "STATUS string")
     out = io.conform(df, RAW_SCHEMAS["bureau_balance"], "bureau_balance").orderBy("SK_ID_BUREAU").collect()
     assert [r.MONTHS_BALANCE for r in out] == [0, None] and len(out) == 2
+
+
+def test_command_line_builds_layers(spark, scratch):
+    out = os.path.join(scratch, "lake")
+    main(["layers", "--tables", table_dir("sf0.001"), "--out", out])
+    assert spark.read.parquet(os.path.join(out, "gold")).where(F.col("part") == "train").count() == \
+        spark.read.parquet(f"{table_dir('sf0.001')}/application_train.parquet").count()
+    try:
+        main(["layers", "--tables", table_dir("sf0.001"), "--out", out])
+        replaced = True
+    except Exception:
+        replaced = False
+    assert not replaced
+    main(["layers", "--tables", table_dir("sf0.001"), "--out", out, "--overwrite"])
