@@ -221,3 +221,12 @@ def test_fixed_unknown_code(spark):
     assert got == {1: -1, 2: 0}
     inline = P.encode_categoricals(test, P.codes_to_dict(codes), unknown=-1)
     assert {r.SK_ID_CURR: r.c for r in inline.collect()} == {1: -1.0, 2: 0.0}
+
+
+def test_rollups_aggregate_before_the_shuffle(spark):
+    tables = {name: spark.read.parquet(f"{table_dir('sf0.01')}/{name}.parquet")
+              for name in ("installments_payments", "pos_cash_balance")}
+    plan = rollups.installment_rollup(tables["installments_payments"])._jdf.queryExecution().executedPlan().toString()
+    assert "partial_" in plan
+    pos_plan = rollups.pos_rollup(tables["pos_cash_balance"])._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in pos_plan and pos_plan.count("partial_") >= 2
