@@ -195,13 +195,17 @@ def pos_rollup(pos: DataFrame) -> DataFrame:
     return pos_rollup_from_credits(pos_credit_rollup(pos.select("SK_ID_CURR", "SK_ID_PREV", "SK_DPD")))
 
 
-def approx_pos_loan_count(pos: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per applicant: an estimate of the distinct credits, from a HyperLogLog++ sketch.
-
-    One partial aggregation and no second shuffle; sketches merge, so a pooled
-    account with a large share of the rows costs no more than any other key.
+def approx_pos_loan_count(pos: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Per applicant: an estimate of the distinct credits, from a mergeable HLL sketch.
+
+    Spark's DataSketches HLL keeps a small set as a list of hashed coupons,
+    which is exact in practice, and switches to 2^lg_config_k registers only
+    for large sets (relative error about 1.04/√(2^lg_config_k), 1.6% at 12).
+    Sketches merge in the partial aggregation, so a pooled account with a
+    large share of the rows costs no more than any other key, and no exact
+    distinct count (no second shuffle by credit) is needed.
     """
     return (
         pos.groupBy("SK_ID_CURR")
-        .agg(F.approx_count_distinct("SK_ID_PREV", rsd).alias("approx_loan_count"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("SK_ID_PREV", lg_config_k)).alias("approx_loan_count"))
     )

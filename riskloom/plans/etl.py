@@ -76,7 +76,7 @@ def pos_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_pos_loan_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct point-of-sale and cash credits per applicant (HyperLogLog++)."""
+    """Estimated distinct point-of-sale and cash credits per applicant (mergeable HLL sketch)."""
     return rollups.approx_pos_loan_count(read_table(spark, data_dir, "pos_cash_balance"))
 
 

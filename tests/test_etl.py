@@ -230,3 +230,17 @@ def test_rollups_aggregate_before_the_shuffle(spark):
     assert "partial_" in plan
     pos_plan = rollups.pos_rollup(tables["pos_cash_balance"])._jdf.queryExecution().executedPlan().toString()
     assert "Expand" not in pos_plan and pos_plan.count("partial_") >= 2
+
+
+def test_approximate_credit_count_is_close(spark):
+    pos = spark.read.parquet(f"{table_dir('sf0.1')}/pos_cash_balance.parquet")
+    exact = rollups.pos_rollup(pos).select("SK_ID_CURR", "pos_loan_count")
+    approx = rollups.approx_pos_loan_count(pos)
+    joined = exact.join(approx, "SK_ID_CURR", "full")
+    assert joined.where(F.col("approx_loan_count").isNull() | F.col("pos_loan_count").isNull()).count() == 0
+    rel = F.abs(F.col("approx_loan_count") - F.col("pos_loan_count")) / F.col("pos_loan_count")
+    assert joined.where(rel > 0.2).count() == 0
+    # Made-up credits: 5,000 distinct credit ids for one applicant exercise the register mode.
+    many = spark.range(5000).select(F.lit(1).cast("long").alias("SK_ID_CURR"), F.col("id").alias("SK_ID_PREV"))
+    estimate = rollups.approx_pos_loan_count(many).first().approx_loan_count
+    assert abs(estimate - 5000) <= 0.05 * 5000
