@@ -100,7 +100,7 @@ def test_histogram_trace_matches_exact_trace(spark, labelled, monkeypatch):
     assert all(abs(exact[r] - binned[r]) < 1e-3 for r in exact)
 
 
-def test_tree_models_learn_a_planted_signal(spark, labelled):
+def test_models_learn_a_planted_signal(spark, labelled):
     encoded, prep = labelled
     held_out = encoded.where("SK_ID_CURR % 4 = 0")
     train = encoded.where("SK_ID_CURR % 4 <> 0")
@@ -110,9 +110,11 @@ def test_tree_models_learn_a_planted_signal(spark, labelled):
     leaf_wise = M.fit_boosted(train, held_out, prep, dataclasses.replace(M.LGB_PRESET, max_rounds=40,
                                                                          first_budget=40, patience=10,
                                                                          min_rows_per_leaf=10))
-    scored = M.score_encoded({"rf": forest, "xgb": depth_wise.model, "lgb": leaf_wise.model}, prep, held_out,
-                             keep=("SK_ID_CURR", "TARGET"))
-    long = scored.unpivot(["SK_ID_CURR", "TARGET"], ["TARGET_rf", "TARGET_xgb", "TARGET_lgb"], "model", "score")
+    linear = M.fit_logistic(train, prep)
+    scored = M.score_encoded({"lr": linear, "rf": forest, "xgb": depth_wise.model, "lgb": leaf_wise.model}, prep,
+                             held_out, keep=("SK_ID_CURR", "TARGET"))
+    long = scored.unpivot(["SK_ID_CURR", "TARGET"], ["TARGET_lr", "TARGET_rf", "TARGET_xgb", "TARGET_lgb"], "model",
+                          "score")
     auc = {r.model: r.roc_auc for r in ev.roc_auc(long, "model", "TARGET", "score").collect()}
     assert all(value > 0.7 for value in auc.values()), auc
     assert 1 <= depth_wise.best_round <= depth_wise.stop_round <= 40
