@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from riskloom.operators import evaluate as ev
 from riskloom.operators import models as M
 from riskloom.operators import prepare as P
+from riskloom.operators.profile import population_stability
 from riskloom.plans.etl import gold_etl
 from riskloom.plans.store import ensure_built, run_path, stored_gold
 from riskloom.session import fresh_scratch_path
@@ -247,6 +248,20 @@ def score_calibration(spark: SparkSession, data_dir: str, bins: int = 10) -> Dat
     return ev.calibration_table(validation_scores(spark, data_dir), by="model", label=LABEL, bins=bins)
 
 
+def score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population stability index of each trained model's scores, validation against test applicants.
+
+    Deciles of the validation scores are the expected bins; a PSI above about
+    0.1 signals that the applicants being scored look different to the model.
+    """
+    names = list(M.MODEL_NAMES)
+    expected = validation_scores(spark, data_dir).groupBy(KEY).pivot("model", names).agg(F.first("score"))
+    actual = score_applicants(load_run_bundle(spark, data_dir), stored_gold(spark, data_dir)[1]).select(
+        KEY, *[F.col(f"TARGET_{m}").alias(m) for m in names])
+    return population_stability(expected.select(*names), actual.select(*names), names) \
+        .withColumnRenamed("feature", "model")
+
+
 # --- logistic regression on all labelled applicants -------------------------------------------
 
 def ensure_full_logistic(spark: SparkSession, data_dir: str) -> str:
