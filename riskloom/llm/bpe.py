@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.llm.tables import read_table
+from riskloom.llm.words import slices
 from riskloom.session import ensure_package_on_executors
 
 ROLL_BYTES = 8
@@ -131,19 +132,6 @@ class ChunkCoder:
         return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pieces), " ")
 
 
-def slices(batch: pa.RecordBatch, column: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut an Arrow batch into runs of rows whose texts hold about ``most`` bytes, one row at least."""
-    sizes = np.array([len(x.as_buffer()) if x.is_valid else 0 for x in batch.column(column)], np.int64)
-    start, run = 0, 0
-    for i, size in enumerate(sizes.tolist()):
-        if run + size > most and i > start:
-            yield batch.slice(start, i - start)
-            start, run = i, 0
-        run += size
-    if start < len(sizes):
-        yield batch.slice(start)
-
-
 def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Token ids and decoded text of every document.
 

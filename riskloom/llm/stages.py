@@ -6,7 +6,24 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.llm import bpe, personal_data
+from riskloom.llm import bpe, decontamination, near_duplicates, personal_data, quality
+from riskloom.llm.tables import read_table
+
+
+def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the documents that the quality classifier, fitted on the labelled ones, accepts."""
+    model = quality.fit_quality(docs, read_table(spark, data_dir, "labels"))
+    return quality.score_quality(docs, model).where(f"quality_score >= {quality.ACCEPTED}").select(*docs.columns)
+
+
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return near_duplicates.one_of_each_group(docs)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop the documents that hold an item of the benchmark."""
+    return decontamination.without_contamination(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
