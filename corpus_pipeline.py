@@ -4,11 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.llm.stages import encode_tokens, redact_personal_data
+from riskloom.llm.stages import (
+    drop_benchmark_leaks,
+    encode_tokens,
+    keep_good_quality,
+    keep_one_of_near_duplicates,
+    redact_personal_data,
+)
 from riskloom.llm.tables import read_table
 from riskloom.session import fresh_scratch_path
 
 STAGES = [
+    ("keep good quality", keep_good_quality),
+    ("keep one of near duplicates", keep_one_of_near_duplicates),
+    ("drop benchmark leaks", drop_benchmark_leaks),
     ("redact personal data", redact_personal_data),
     ("encode tokens", encode_tokens),
 ]
