@@ -29,8 +29,9 @@ SHINGLE = 5
 SIMILAR = 0.8
 BANDS, BAND_BINS = 24, 6
 BINS = BANDS * BAND_BINS
-#: Shingles in less than one of so many texts all count as equally rare.
-RARE = 100
+#: Shingles in less than one of so many texts all count as equally rare. A low value keeps a
+#: large group of near copies from making its own text common, and so its members less alike.
+RARE = 4
 
 
 def shingles_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -53,7 +54,8 @@ def draws(text: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n: int) ->
     """Band keys of ``n`` texts from their weighted shingles (0 for a text without any).
 
     Each shingle takes part in the bin of its hash. An empty bin repeats the
-    next filled one, so that short texts have all bands too.
+    next filled one, so that short texts have all bands too; a band takes bins
+    far from each other, which seldom repeat the same one.
     """
     def uniform(i: int) -> np.ndarray:
         return ((mixed(hashes + np.uint64(i * int(STEP) % 2**64)) >> np.uint64(11)).astype(float) + 0.5) * 2.0**-53
@@ -71,23 +73,23 @@ def draws(text: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n: int) ->
     filled = np.tile(np.isfinite(best).reshape(n, BINS), 2)
     ahead = np.where(filled, np.arange(2 * BINS), 2 * BINS)
     ahead = np.minimum.accumulate(ahead[:, ::-1], axis=1)[:, ::-1][:, :BINS]
-    drawn = np.take_along_axis(drawn.reshape(n, BINS), ahead % BINS, 1).reshape(n, BANDS, BAND_BINS)
+    drawn = np.take_along_axis(drawn.reshape(n, BINS), ahead % BINS, 1).reshape(n, BAND_BINS, BANDS)
     keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (n, 1))
     for i in range(BAND_BINS):
-        keys = mixed(keys * STEP + drawn[:, :, i])
+        keys = mixed(keys * STEP + drawn[:, i])
     keys[~filled.any(1)] = 0
     return keys
 
 
 class Weights:
-    """Shingle weights from the corpus: count times the log of one plus texts per text that has it."""
+    """Shingle weights from the corpus: count times one plus the log of texts per text that has it."""
 
     def __init__(self, hashes: np.ndarray, texts: np.ndarray, total: int):
         order = np.argsort(hashes)
-        self.hashes, self.rarity = hashes[order], np.log(1 + total / texts[order])
+        self.hashes, self.rarity = hashes[order], 1 + np.log(total / texts[order])
 
     def of(self, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        rarity = np.full(len(hashes), np.log(1 + RARE))
+        rarity = np.full(len(hashes), 1 + np.log(RARE))
         if len(self.hashes):
             place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
             common = self.hashes[place] == hashes
