@@ -160,15 +160,21 @@ def auc_from_bins(counts: DataFrame, by=None, bin_col: str = "bin") -> DataFrame
 
 def binned_roc_auc(scores: DataFrame, by=None, label: str = "label", score: str = "score",
                    bins: int = 1000) -> DataFrame:
-    """ROC-AUC after grouping scores (probabilities in [0, 1]) into at most ``bins`` equal bins.
+    """ROC-AUC after grouping scores into at most ``bins`` bins of about equally many rows.
 
-    One cheap pass: a partial aggregation to at most ``bins`` rows per group;
-    scores that share a bin count as ties. Scores outside [0, 1] fall into
-    the end bins.
+    The edges are approximate quantiles of each group's scores, so narrow or
+    lopsided score ranges are told apart too; scores that share a bin count as
+    ties. Only at most ``bins`` rows per group are shuffled by partition.
     """
     keys = _by(by)
-    binned = (_clean(scores, keys, label, score)
-              .withColumn("_bin", F.least(F.greatest(F.floor(F.col("_score") * bins), F.lit(0)), F.lit(bins - 1)))
+    clean = _clean(scores, keys, label, score).withColumn("_all", F.lit(0))
+    quantiles = [i / bins for i in range(1, bins)]
+    edges = clean.groupBy(*keys, "_all").agg(F.percentile_approx("_score", quantiles, 20 * bins).alias("_edges"))
+    # Binary search for the number of edges up to the score; places past the last edge read as NULL.
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(bins.bit_length()))])
+    place = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get("_edges", at + step - 1) <= F.col("_score"), at + step).otherwise(at))
+    binned = (clean.join(edges, [*keys, "_all"]).withColumn("_bin", place)
               .groupBy(*keys, "_bin")
               .agg(F.count_if(F.col("_label") == 1).alias("pos"), F.count_if(F.col("_label") == 0).alias("neg")))
     return auc_from_bins(binned, keys, "_bin")

@@ -303,24 +303,16 @@ def truncate_gbt(spark: SparkSession, model: GBTClassificationModel, rounds: int
     return truncated
 
 
-EXACT_TRACE_ROWS = 50_000_000
-TRACE_BINS = 1 << 16
-
-
-def staged_auc(forest: Forest, val_vectors: DataFrame, key: str = KEY, rows: int | None = None) -> DataFrame:
+def staged_auc(forest: Forest, val_vectors: DataFrame, key: str = KEY) -> DataFrame:
     """Validation ROC-AUC of the first r trees, for every r: (round, roc_auc).
 
     Cumulative margins are computed per Arrow batch with NumPy (the trees are
-    shipped inside the function). While (rows × rounds) stays under
-    ``EXACT_TRACE_ROWS`` the long (round, row) table goes through the exact
-    AUC; above it each batch first reduces its scores to per-round histograms
-    of ``TRACE_BINS`` probability bins, so only (rounds × bins) partial counts
-    cross the shuffle and scores sharing a bin count as ties.
+    shipped inside the function); the long (round, row) table then goes through
+    the exact AUC, whatever its size.
     """
     ensure_package_on_executors(val_vectors.sparkSession)
     n_features = forest.n_features
     rounds = len(forest.trees)
-    rows = rows if rows is not None else val_vectors.count()
 
     def matrix(pdf):
         return np.stack(pdf["_x"].to_numpy()).reshape(len(pdf), n_features)
@@ -336,25 +328,8 @@ def staged_auc(forest: Forest, val_vectors: DataFrame, key: str = KEY, rows: int
                 "score": m.reshape(-1),
             })
 
-    def histograms(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            prob = 1.0 / (1.0 + np.exp(-2.0 * staged_margins(forest, matrix(pdf))))
-            bins = np.minimum((prob * TRACE_BINS).astype(np.int64), TRACE_BINS - 1)
-            labels = pdf[LABEL].to_numpy(dtype=np.int64)
-            r = np.broadcast_to(np.arange(1, rounds + 1), bins.shape)
-            frame = pd.DataFrame({"round": r.reshape(-1), "bin": bins.reshape(-1),
-                                  "pos": np.repeat(labels == 1, rounds), "neg": np.repeat(labels == 0, rounds)})
-            yield frame.groupby(["round", "bin"], as_index=False)[["pos", "neg"]].sum().astype(
-                {"round": np.int32, "bin": np.int64, "pos": np.int64, "neg": np.int64})
-
     vectors = val_vectors.select(key, LABEL, vector_to_array("features").alias("_x"))
-    if rows * rounds <= EXACT_TRACE_ROWS:
-        return ev.roc_auc(vectors.mapInPandas(margins, "round int, label int, score double"), by="round")
-    counts = (vectors.mapInPandas(histograms, "round int, bin long, pos long, neg long")
-              .groupBy("round", "bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))
-    return ev.auc_from_bins(counts, by="round")
+    return ev.roc_auc(vectors.mapInPandas(margins, "round int, label int, score double"), by="round")
 
 
 def stopping_round(trace: list[tuple[int, float]], patience: int, limit: int, fitted: int) -> tuple[int | None, int]:

@@ -28,7 +28,6 @@ from pyspark.sql import types as T
 from riskloom.sources.schemas import ROW_KEYS
 
 APPROX_ACCURACY = 10000
-BROADCAST_VOCABULARY_ROWS = 200_000
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -76,28 +75,34 @@ def exact_percentiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]
         F.count("value").alias("n"), F.percentile_approx("value", band_probs, accuracy).alias("_band"),
         F.min("value").alias("_min"), F.max("value").alias("_max"))
     small = F.col("n") <= accuracy
-    present = (sketch.select(*keys, "column", "n", "_band", "_min", "_max",
-                             F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_j", "p"))
-               .select(*keys, "column", "p", "n",
-                       F.when(small, F.col("_min")).otherwise(F.col("_band")[2 * F.col("_j")]).alias("lo"),
-                       F.when(small, F.col("_max")).otherwise(F.col("_band")[2 * F.col("_j") + 1]).alias("hi")))
-    bounds = present.withColumns({
-        "_rlo": F.floor(F.col("p") * (F.col("n") - 1)).cast("long"),
-        "_rhi": F.ceil(F.col("p") * (F.col("n") - 1)).cast("long"),
-    })
-    # Bounds have (groups × columns × probabilities) rows; without groups that is a fixed, small table.
-    bounds_side = F.broadcast(bounds) if not keys else bounds
-    joined = values.join(bounds_side, [*keys, "column"])
-    below = joined.groupBy(*keys, "column", "p").agg(F.count_if(F.col("value") < F.col("lo")).alias("_below"))
-    band = joined.where((F.col("value") >= F.col("lo")) & (F.col("value") <= F.col("hi")))
-    order = Window.partitionBy(*keys, "column", "p").orderBy("value")
-    ranked = (band.join(below, [*keys, "column", "p"])
-              .withColumn("_rank", F.row_number().over(order) - 1 + F.col("_below"))
-              .where((F.col("_rank") == F.col("_rlo")) | (F.col("_rank") == F.col("_rhi"))))
+    bands = F.array(*[F.struct(
+        F.lit(float(p)).alias("p"),
+        F.when(small, F.col("_min")).otherwise(F.col("_band")[2 * j]).alias("lo"),
+        F.when(small, F.col("_max")).otherwise(F.col("_band")[2 * j + 1]).alias("hi")) for j, p in enumerate(probs)])
+    bounds = sketch.select(*keys, "column", "n", bands.alias("_bands"))
+    # Bounds have one row per column and group; without groups that is a fixed, small table.
+    joined = values.join(F.broadcast(bounds.drop("n")) if not keys else bounds.drop("n"), [*keys, "column"])
+    below = joined.groupBy(*keys, "column").agg(F.array(*[
+        F.count_if(F.col("value") < F.col("_bands")[j]["lo"]) for j in range(len(probs))]).alias("_below"))
+    # Equal values are counted together before they are ranked, so a frequent value is one row.
+    within = F.filter("_bands", lambda b: F.col("value").between(b["lo"], b["hi"]))
+    band = (joined.select(*keys, "column", "value", F.explode(F.transform(within, lambda b: b["p"])).alias("p"))
+            .groupBy(*keys, "column", "p", "value").agg(F.count(F.lit(1)).alias("_count")))
+    wanted = (bounds.join(below, [*keys, "column"], "left")
+              .select(*keys, "column", "n", F.posexplode("_bands").alias("_j", "_b"), "_below")
+              .select(*keys, "column", "n", F.col("_b.p").alias("p"), F.col("_below")[F.col("_j")].alias("_below"),
+                      (F.col("_b.p") * (F.col("n") - 1)).alias("_at")))
+    upto = F.sum("_count").over(Window.partitionBy(*keys, "column", "p").orderBy("value"))
+    ranked = band.withColumn("_upto", upto).join(wanted, [*keys, "column", "p"]).withColumn("_end", F.col("_upto") + F.col("_below"))
+
+    def at_rank(rank):
+        held = (F.col("_end") - F.col("_count") <= rank) & (rank < F.col("_end"))
+        return F.max(F.when(held, F.col("value")))
+
     picked = ranked.groupBy(*keys, "column", "p").agg(
-        F.min_by("value", "_rank").alias("_xlo"), F.max_by("value", "_rank").alias("_xhi"))
-    frac = F.col("p") * (F.col("n") - 1) - F.col("_rlo")
-    return (bounds.join(picked, [*keys, "column", "p"], "left")
+        at_rank(F.floor("_at")).alias("_xlo"), at_rank(F.ceil("_at")).alias("_xhi"))
+    frac = F.col("_at") - F.floor("_at")
+    return (wanted.join(picked, [*keys, "column", "p"], "left")
             .select(*keys, "column", "p", "n",
                     F.when(F.col("n") > 0, F.col("_xlo") + frac * (F.col("_xhi") - F.col("_xlo"))).alias("value")))
 
@@ -244,9 +249,6 @@ def unseen_categories(train: DataFrame, test: DataFrame, cols: Sequence[str], nu
             "value", F.coalesce("value", F.lit(null_token)))
 
     seen = long(train).distinct()
-    if seen.count() <= BROADCAST_VOCABULARY_ROWS:
-        # The training vocabulary was counted above: a checked, bounded broadcast.
-        seen = F.broadcast(seen)
     return (long(test).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
             .join(seen, ["column_name", "value"], "left_anti"))
 

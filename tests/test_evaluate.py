@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 
+import numpy as np
 import pytest
 
 from riskloom.operators import evaluate as ev
@@ -135,3 +136,12 @@ def test_calibration_table(spark):
     assert all(abs(r.mean_score - r.observed_rate) < 0.08 for r in table)
     whole = ev.calibration_table(_scores(spark, rows), by=None, bins=4).collect()
     assert sum(r.rows for r in whole) == 4000
+
+
+def test_binned_auc_tells_scores_in_a_narrow_range_apart(spark):
+    rng = np.random.default_rng(3)
+    label = rng.integers(0, 2, 4000)
+    score = 0.9 + 0.0003 * rng.random(4000) + 0.0003 * label * rng.random(4000)
+    df = spark.createDataFrame(list(zip(["m"] * 4000, label.tolist(), score.tolist())), "model string, label int, score double")
+    exact, binned = (f(df, "model").first().roc_auc for f in (ev.roc_auc, ev.binned_roc_auc))
+    assert exact > 0.6 and abs(exact - binned) < 0.01

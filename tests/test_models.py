@@ -88,16 +88,17 @@ def test_bundle_round_trip_scores_identically(spark, labelled, scratch):
                        atol=0, rtol=0)
 
 
-def test_histogram_trace_matches_exact_trace(spark, labelled, monkeypatch):
+def test_trace_ends_with_the_auc_of_the_whole_model(spark, labelled):
     encoded, prep = labelled
     preset = dataclasses.replace(M.XGB_PRESET, max_rounds=8, first_budget=8, max_depth=3, min_child_hessian=None)
     result = M.fit_boosted(encoded, None, prep, preset, early_stopping=False)
     vectors = M.boosted_input(encoded, prep).select("SK_ID_CURR", "TARGET", "features")
-    exact = {r["round"]: r.roc_auc for r in M.staged_auc(result.forest, vectors).collect()}
-    monkeypatch.setattr(M, "EXACT_TRACE_ROWS", 0)
-    binned = {r["round"]: r.roc_auc for r in M.staged_auc(result.forest, vectors).collect()}
-    assert set(exact) == set(binned) == set(range(1, 9))
-    assert all(abs(exact[r] - binned[r]) < 1e-3 for r in exact)
+    trace = {r["round"]: r.roc_auc for r in M.staged_auc(result.forest, vectors).collect()}
+    scores = result.model.transform(vectors).select("TARGET", vector_to_array("probability")[1].alias("score")).toPandas()
+    bad, good = (scores.score[scores.TARGET == y].to_numpy() for y in (1, 0))
+    want = np.mean((bad[:, None] > good) + 0.5 * (bad[:, None] == good))
+    assert set(trace) == set(range(1, 9))
+    assert abs(trace[8] - want) < 1e-6
 
 
 def test_models_learn_a_planted_signal(spark, labelled):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.operators import prepare as P
 from riskloom.operators import profile as prof
@@ -26,6 +27,16 @@ def test_exact_percentiles_match_numpy_above_the_sketch_accuracy(spark):
             assert got[(g, p)] == pytest.approx(np.quantile(xs, p), abs=1e-12)
 
 
+def test_percentiles_of_a_column_of_mostly_equal_values(spark):
+    df = spark.range(60_000).select(F.when(F.col("id") % 10 > 0, 0.0).otherwise(F.col("id") / 7).alias("x"), (F.col("id") % 3).alias("g"))
+    values = df.toPandas()
+    probs = [0.1, 0.5, 0.9, 0.95, 1.0]
+    got = {r.p: r.value for r in prof.exact_percentiles(df, ["x"], probs).collect()}
+    assert all(abs(got[p] - np.quantile(values.x, p)) < 1e-9 for p in probs)
+    for r in prof.exact_percentiles(df, ["x"], probs, by="g").collect():
+        assert abs(r.value - np.quantile(values.x[values.g == r.g], r.p)) < 1e-9
+
+
 def test_percentiles_of_small_and_empty_columns(spark):
     df = spark.createDataFrame([(1.0, None), (2.0, None), (3.0, None), (4.0, None), (None, None)],
                                "x double, y double")
