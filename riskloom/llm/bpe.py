@@ -108,6 +108,8 @@ class ChunkCoder:
         the words' ids in a row is each pair looked at by itself.
         """
         ids = self.words
+        # words of chunks encoded before the last clearing are unknown again
+        self.learn(list({w for pair in joins for w in pair if w not in ids}))
         if self.whole(b" ".join([w for pair in joins for w in pair])) == b"".join([ids[w] for pair in joins for w in pair]):
             return set()
         return {(a, b) for a, b in joins if self.whole(a + b" " + b) != ids[a] + ids[b]}

@@ -10,6 +10,7 @@ from itertools import combinations
 
 import numpy as np
 
+from riskloom.llm import bpe
 from riskloom.llm.bpe import encode_and_decode
 from riskloom.llm.html_text import visible_text
 from riskloom.llm.personal_data import find_personal_data, personal_data_report, redact
@@ -119,6 +120,15 @@ def test_tokens_equal_the_whole_text_encoding(spark, odd_documents, prose):
         assert row.decoded == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_tokens_stay_right_when_word_ids_are_forgotten(monkeypatch, prose):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        coder = bpe.ChunkCoder(file.read())
+    text = prose(3, 4000).encode()
+    first = coder.encode([text])
+    monkeypatch.setattr(bpe, "CACHED_WORDS", 0)
+    assert coder.encode([text, b"new " + text])[0] == first[0] == coder.whole(text)
+
+
 def test_html_keeps_blocks_lists_and_table_columns():
     page = """<title>no</title><p>Hello <b>big</b>
       world<p>two<br>lines<div hidden>x</div><ul><li>a<li>b<ol start=3><li>c</li><li>d</ol></ul>after
