@@ -8,17 +8,20 @@ weighted similarity. Texts connected by verified pairs form a group.
 
 Copies are collapsed first. In a bucket, texts are compared with three leaders
 instead of with each other; after that only texts that are still apart are
-compared with all others of the bucket, so no link between groups is lost and a
-large group of near copies costs a few comparisons per member.
+compared with the others of the bucket, so no link between groups is lost and a
+large group of near copies costs a few comparisons per member. That second
+comparison passes on only pairs whose outlines, a short bound on the weight they
+share, allow the wanted similarity.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.tables import read_table
@@ -32,6 +35,8 @@ BINS = BANDS * BAND_BINS
 #: Shingles in less than one of so many texts all count as equally rare. A low value keeps a
 #: large group of near copies from making its own text common, and so its members less alike.
 RARE = 4
+UNIT = 1 + float(np.log(RARE))  # the weight of a rare shingle
+CELLS, LEVELS = 512, 2
 
 
 def shingles_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -50,6 +55,31 @@ def shingles_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text[first], hashes[first], count
 
 
+def outlines(text: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+    """Where the weight of each of ``n`` texts lies, in a few numbers that bound its similarity to others.
+
+    Shingles fall into ``CELLS`` cells by hash. A cell sets one bit for each
+    started unit of weight, up to ``LEVELS``; what exceeds them is added up. A
+    row holds the total weight, that excess (both in thousandths) and the bits.
+    """
+    cell = np.bincount(text * CELLS + (hashes % np.uint64(CELLS)).astype(np.int64), weights, n * CELLS).reshape(n, CELLS)
+    bits = np.concatenate([cell > level * UNIT + 1e-9 for level in range(LEVELS)], 1)
+    excess = np.maximum(cell - LEVELS * UNIT, 0).sum(1)
+    sums = np.stack([np.floor(cell.sum(1) * 1000), np.ceil(excess * 1000)], 1).astype(np.int64)
+    return np.concatenate([sums, np.packbits(bits, 1).view(np.int64)], 1)
+
+
+def may_be_similar(left: Column, right: Column, similar: float) -> Column:
+    """Whether the outlines of two texts allow a similarity of ``similar``; never false if they have it.
+
+    The weight that two texts share is at most the smaller of their weights in
+    each cell.
+    """
+    common = reduce(Column.__add__, [F.bit_count(left[i].bitwiseAND(right[i])) for i in range(2, 2 + CELLS * LEVELS // 64)])
+    shared = common * (UNIT * 1000 + 0.01) + F.least(left[1], right[1])
+    return shared * (1 + similar) + 1 >= (left[0] + right[0]) * similar
+
+
 def draws(text: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
     """Band keys of ``n`` texts from their weighted shingles (0 for a text without any).
 
@@ -200,18 +230,20 @@ def near_duplicate_groups(docs: DataFrame, similar: float = SIMILAR) -> DataFram
         for batch in batches:
             for part in slices(batch, "text"):
                 text, hashes, counts = shingles_of(part.column("text"))
-                keys = draws(text, hashes, shared.value.of(hashes, counts), part.num_rows)
-                lists = pa.FixedSizeListArray.from_arrays(pa.array(keys.view(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("digest"), lists], ["doc_id", "digest", "keys"])
+                weighted = text, hashes, shared.value.of(hashes, counts), part.num_rows
+                keys, outline = (pa.FixedSizeListArray.from_arrays(pa.array(x.view(np.int64).ravel()), x.shape[1]).cast(
+                    pa.list_(pa.int64())) for x in (draws(*weighted), outlines(*weighted)))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("digest"), keys, outline],
+                                                 ["doc_id", "digest", "keys", "outline"])
 
     digest = F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary")))
     signed = reliable_checkpoint(docs.select(F.col("doc_id").cast("long"), "text", digest.alias("digest")).mapInArrow(
-        sign, "doc_id long, digest binary, keys array<long>"))
+        sign, "doc_id long, digest binary, keys array<long>, outline array<long>"))
     copies = signed.groupBy("digest").agg(F.min("doc_id").alias("copy_of"))
     members = reliable_checkpoint(signed.join(copies, "digest").select(
-        "doc_id", "copy_of", F.when(F.col("doc_id") == F.col("copy_of"), F.col("keys")).alias("keys")))
-    in_band = members.where("keys IS NOT NULL AND keys[0] <> 0").dropDuplicates(["doc_id"]).select(
-        F.col("doc_id").alias("id"), F.explode("keys").alias("key"))
+        "doc_id", "copy_of", *[F.when(F.col("doc_id") == F.col("copy_of"), F.col(c)).alias(c) for c in ("keys", "outline")]))
+    distinct = members.where("keys IS NOT NULL AND keys[0] <> 0").dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id")
+    in_band = distinct.select("id", F.explode("keys").alias("key"))
     leaders = in_band.groupBy("key").agg(
         F.count("*").alias("n"), F.min("id").alias("lead"),
         F.min_by("id", F.xxhash64("id")).alias("lead2"), F.max_by("id", F.xxhash64("id")).alias("lead3")).where("n > 1")
@@ -228,8 +260,12 @@ def near_duplicate_groups(docs: DataFrame, similar: float = SIMILAR) -> DataFram
     of_lead = roots.select(F.col("id").alias("lead"), F.col("root").alias("lead_root"))
     placed = reliable_checkpoint(placed.join(of_lead, "lead", "left").select(
         "key", "id", "root", (F.col("root") != F.coalesce("lead_root", "lead")).alias("apart")))
-    apart = placed.where("apart").select("key", F.col("id").alias("other"), F.col("root").alias("other_root"))
-    rest = placed.join(apart, "key").where("root <> other_root").select(
+    unsettled = reliable_checkpoint(placed.join(placed.where("apart").select("key").distinct(), "key", "left_semi").join(
+        distinct.select("id", "outline"), "id"))
+    apart = unsettled.where("apart").select(
+        "key", F.col("id").alias("other"), F.col("root").alias("other_root"), F.col("outline").alias("other_outline"))
+    close = may_be_similar(F.col("outline"), F.col("other_outline"), similar)
+    rest = unsettled.join(apart, "key").where((F.col("root") != F.col("other_root")) & close).select(
         F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
     more = reliable_checkpoint(verified(rest, texts, weights, similar))
     if not more.isEmpty():

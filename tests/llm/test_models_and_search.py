@@ -6,9 +6,19 @@ import random
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
 from riskloom.llm.decontamination import find_contamination, without_contamination
-from riskloom.llm.near_duplicates import near_duplicate_groups, one_of_each_group
+from riskloom.llm.near_duplicates import (
+    Weights,
+    may_be_similar,
+    near_duplicate_groups,
+    one_of_each_group,
+    outlines,
+    shingles_of,
+    similarity,
+)
 from riskloom.llm.quality import fit_quality, score_quality
 from riskloom.llm.url_lists import judge_captures
 from riskloom.llm.vector_search import exact_top_k
@@ -28,6 +38,25 @@ def test_near_copies_form_groups(spark, prose):
     assert sorted(r.doc_id for r in one_of_each_group(docs).collect()) == [*range(20), 201]
 
 
+def test_outlines_never_rule_out_similar_texts(spark, prose):
+    rnd = random.Random(5)
+    pairs = []
+    for i in range(120):
+        words = prose(i, rnd.choice([3, 20, 200, 3000])).split() * rnd.choice([1, 1, 3])
+        other = [w if rnd.random() > rnd.choice([0, 0.01, 0.03, 0.2]) else "new" for w in words]
+        pairs.append((" ".join(words), " ".join(other)))
+    weights = Weights(np.zeros(0, np.uint64), np.zeros(0, np.int64), len(pairs))
+    sides = [pa.array(side) for side in zip(*pairs)]
+    rows = []
+    for side in sides:
+        text, hashes, counts = shingles_of(side)
+        rows.append(outlines(text, hashes, weights.of(hashes, counts), len(side)).tolist())
+    exact = similarity(*sides, weights)
+    df = spark.createDataFrame(list(zip(exact.tolist(), *rows)), "exact double, a array<long>, b array<long>")
+    kept = df.withColumn("kept", may_be_similar(F.col("a"), F.col("b"), 0.8)).collect()
+    assert all(r.kept for r in kept if r.exact >= 0.8) and not all(r.kept for r in kept)
+
+
 def test_near_duplicates_with_odd_rows(odd_documents):
     got = [(r.doc_id, r.class_id) for r in near_duplicate_groups(odd_documents).collect()]
     assert sorted(got) == [(1, 1), (2, 1), (3, 3), (4, 4), (4, 4), (5, 5), (6, 6)]
