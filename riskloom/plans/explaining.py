@@ -15,10 +15,10 @@ from riskloom.operators import evaluate as ev
 from riskloom.operators import explain as X
 from riskloom.operators import models as M
 from riskloom.operators import prepare as P
-from riskloom.operators.profile import exact_percentiles
+from riskloom.operators.reasons import reason_codes as readable_reasons
 from riskloom.operators.trees import Forest, read_forest
 from riskloom.plans.modeling import ensure_training_run, load_run_bundle
-from riskloom.plans.store import ensure_built, stored_gold
+from riskloom.plans.store import ensure_built, run_path, stored_gold
 from riskloom.sources.io import read_table
 
 KEY, LABEL = "SK_ID_CURR", "TARGET"
@@ -60,7 +60,7 @@ def _ensure_shap(spark: SparkSession, data_dir: str, which: str) -> str:
             rows = M.encode(stored_gold(spark, data_dir)[1], bundle.prep, keep=(KEY,))
         X.shap_values(rows, forest, bundle.prep.features, KEY).write.parquet(f"{path}/rows")
 
-    return f"{ensure_built(spark, f'{run}/shap_{which}', build)}/rows"
+    return f"{ensure_built(spark, f'{run_path(spark, data_dir)}/shap_{which}', build)}/rows"
 
 
 def tree_shap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,29 +99,27 @@ def shap_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.shap_waterfall(_test_shap(spark, data_dir), top_n=10)
 
 
-def approval_threshold(spark: SparkSession, data_dir: str, model: str = EXPLAINED_MODEL) -> float:
-    """The most lenient threshold of ``model`` meeting the business targets on validation scores.
+def approval_threshold(spark: SparkSession, data_dir: str, model: str = EXPLAINED_MODEL) -> tuple[float, bool]:
+    """The most lenient threshold of ``model`` that meets the business targets on validation scores.
 
-    Falls back to 0.5 when no threshold of the grid passes.
+    When none meets them, the threshold is 0.5 and the second value is false.
     """
     run = ensure_training_run(spark, data_dir)
     scores = spark.read.parquet(f"{run}/validation_scores").where(F.col("model") == model)
     chosen = ev.select_threshold(ev.kpi_sweep(scores, by="model", label=LABEL), by="model") \
         .where(F.col("policy") == "approval").first()
-    return float(chosen["threshold"]) if chosen else 0.5
+    return (float(chosen["threshold"]), True) if chosen else (0.5, False)
 
 
 def reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reasons, as sentences, for each declined test applicant's top three risk-raising features.
 
-    Declined means a default probability at or above the approval threshold
-    chosen from the validation KPI sweep.
+    Declined means a default probability at or above ``threshold``, chosen from
+    the validation KPI sweep; ``meets_targets`` is false where no threshold met
+    the business targets and 0.5 stands in.
     """
-    bundle = load_run_bundle(spark, data_dir)
-    run = ensure_training_run(spark, data_dir)
-    medians = {r["column"]: r["value"] for r in
-               exact_percentiles(spark.read.parquet(f"{run}/encoded").where(F.col("part") == "train"),
-                                 bundle.prep.features, [0.5]).collect()}
+    prep = load_run_bundle(spark, data_dir).prep
+    threshold, meets_targets = approval_threshold(spark, data_dir)
     explained = X.explain_applicants(_test_shap(spark, data_dir))
-    return X.reason_codes(explained, medians, approval_threshold(spark, data_dir), KEY, top_n=3)
-
+    return readable_reasons(explained, prep.fills, prep.vocab, threshold, KEY, top_n=3).withColumns(
+        {"threshold": F.lit(threshold), "meets_targets": F.lit(meets_targets)})

@@ -2,25 +2,28 @@
 
 A training run (Gold → label codes → stratified split → four models →
 validation scores, traces and metrics → saved bundle and run metadata) is
-written once per data folder under the session's shared checkpoint folder
-and reused by every job that needs the fitted models; scoring jobs only
-load the bundle and never refit. Intermediate tables are written as Parquet,
+written once per contents of a data folder under the shared folder that
+``spark.checkpoint.dir`` names, and reused by every job that needs the fitted
+models, in later sessions too; scoring jobs only load the bundle. Intermediate tables are written as Parquet,
 which cuts lineage and survives the loss of executors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+import riskloom
 from riskloom.operators import evaluate as ev
 from riskloom.operators import models as M
 from riskloom.operators import prepare as P
 from riskloom.operators.profile import population_stability
 from riskloom.plans.etl import gold_etl
-from riskloom.plans.store import ensure_built, run_path, stored_gold
-from riskloom.session import fresh_scratch_path
+from riskloom.plans.store import complete_attempt, ensure_built, fingerprint, run_path, stored_gold
+from riskloom.session import fresh_scratch_path, shared_root
 from riskloom.sources.io import export_scores_csv, read_table, write_scores
 
 KEY, LABEL = "SK_ID_CURR", "TARGET"
@@ -99,10 +102,24 @@ def standardize_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- the training run ------------------------------------------------------------------------
 
-def ensure_training_run(spark: SparkSession, data_dir: str) -> str:
+def training_root(spark: SparkSession, data_dir: str, exclude: Sequence[str] = ()) -> str:
+    """Where training runs on the present tables, with the present settings, are kept across sessions."""
+    settings = (riskloom.__version__, M.XGB_PRESET, M.LGB_PRESET, M.FOREST_PRESET, M.LOGISTIC_PRESET, sorted(exclude))
+    return f"{shared_root(spark).rstrip('/')}/riskloom-models/{fingerprint(spark, data_dir, *settings)}"
+
+
+def ensure_training_run(spark: SparkSession, data_dir: str, exclude: Sequence[str] = ()) -> str:
     """Path of the data folder's saved training run, training and saving one if there is none."""
-    return ensure_built(spark, f"{run_path(spark, data_dir)}/training",
-                        lambda attempt: train_and_save(spark, data_dir, attempt))
+    return ensure_built(spark, training_root(spark, data_dir, exclude),
+                        lambda attempt: train_and_save(spark, data_dir, attempt, exclude))
+
+
+def saved_bundle(spark: SparkSession, data_dir: str, exclude: Sequence[str] = ()) -> M.Bundle:
+    """The newest saved bundle for the present tables; an error if none was trained."""
+    found = complete_attempt(spark, training_root(spark, data_dir, exclude))
+    if found is None:
+        raise LookupError(f"no models are saved for the present tables in {data_dir}: train them first")
+    return M.load_bundle(spark, f"{found}/bundle")
 
 
 def train_and_save(spark: SparkSession, data_dir: str, path: str, exclude=()) -> None:
@@ -202,6 +219,28 @@ def load_run_bundle(spark: SparkSession, data_dir: str) -> M.Bundle:
     return M.load_bundle(spark, f"{ensure_training_run(spark, data_dir)}/bundle")
 
 
+def saved_bundle_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the saved models, loaded afresh, reproduce the quality recorded when they were trained."""
+    recorded = run_metadata(spark, data_dir).select(F.explode("model_versions").alias("model", "quality")).select(
+        "model", F.col("quality.roc_auc").alias("recorded_roc_auc"), F.col("quality.pr_auc").alias("recorded_pr_auc"))
+    bundle = saved_bundle(spark, data_dir)
+    validation = P.stratified_split(stored_gold(spark, data_dir)[0]).where(F.col("part") == "validation")
+    scores = M.score_with(bundle.models, bundle.prep, validation, keep=(KEY, LABEL)).select(
+        KEY, LABEL, *[F.col(f"TARGET_{m}").alias(m) for m in bundle.models])
+    path = fresh_scratch_path(spark, "checked_scores")
+    scores.unpivot([KEY, LABEL], list(bundle.models), "model", "score").write.parquet(path)
+    scores = spark.read.parquet(path)
+    quality = ev.roc_auc(scores, "model", LABEL, "score").join(
+        ev.average_precision(scores, "model", LABEL, "score").withColumnRenamed("average_precision", "pr_auc"), "model")
+
+    def same(name: str) -> Column:
+        return F.coalesce(F.abs(F.col(name) - F.col(f"recorded_{name}")) <= 1e-9, F.col(name).eqNullSafe(F.col(f"recorded_{name}")))
+
+    return recorded.join(quality, "model", "left").select(
+        "model", "recorded_roc_auc", "recorded_pr_auc", "roc_auc", "pr_auc",
+        (same("roc_auc") & same("pr_auc")).alias("reproduced"))
+
+
 def score_applicants(bundle: M.Bundle, gold: DataFrame) -> DataFrame:
     """The four models' probabilities and their mean for each applicant, in one pass."""
     scored = M.score_with(bundle.models, bundle.prep, gold, keep=(KEY,))

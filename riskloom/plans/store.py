@@ -14,7 +14,6 @@ that exists is ever overwritten; the next call simply builds a new attempt.
 from __future__ import annotations
 
 import hashlib
-import os
 import threading
 import uuid
 from collections.abc import Callable
@@ -28,20 +27,28 @@ from riskloom.sources.schemas import RAW_TABLES
 RUN_LOCK = threading.RLock()
 
 
-def fingerprint(data_dir: str) -> str:
-    """A short key for a table folder: its path and, for local files, their sizes and times."""
-    parts = [os.path.abspath(data_dir)]
+def fingerprint(spark: SparkSession, data_dir: str, *settings: object) -> str:
+    """A short key for the present contents of a table folder, and for settings if given.
+
+    Contents are told apart by the path, size and time of every file, as the
+    folder's own file system lists them.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    parts = [repr(s) for s in settings]
     for name in RAW_TABLES:
-        path = os.path.join(data_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            st = os.stat(path)
-            parts.append(f"{name}:{st.st_size}:{int(st.st_mtime)}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+        path = hadoop.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            files = fs.listFiles(path, True)
+            while files.hasNext():
+                file = files.next()
+                parts.append(f"{file.getPath()}:{file.getLen()}:{file.getModificationTime()}")
+    return hashlib.sha1("|".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
 def run_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the stored results of a table folder are kept."""
-    return scratch_path(spark, "runs", fingerprint(data_dir))
+    """Where this session keeps the stored results of a table folder."""
+    return scratch_path(spark, "runs", fingerprint(spark, data_dir))
 
 
 def write_marker(spark: SparkSession, path: str) -> None:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 import zipfile
 
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[str, str] = {}
 _SHIPPED: set[str] = set()
+_SHIPPING = threading.Lock()
 
 
 def build_session(master: str = "local[*]", app_name: str = "riskloom",
@@ -70,6 +72,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The folder for what later sessions use again, such as trained models.
+
+    This is the folder that ``spark.checkpoint.dir`` names, not the session's
+    own part of it. Where it is unset (local mode only), nothing outlasts the
+    session.
+    """
+    own = checkpoint_root(spark)
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or own
+
+
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path under the checkpoint folder, for artefacts this library writes."""
     root = checkpoint_root(spark).rstrip("/")
@@ -109,16 +122,18 @@ def ensure_package_on_executors(spark: SparkSession) -> None:
     zipped once per application and added with ``addPyFile``.
     """
     sc = spark.sparkContext
-    if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    parent = os.path.dirname(package_dir)
-    archive = os.path.join(tempfile.mkdtemp(prefix="riskloom-package-"), "riskloom.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
-        for root, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.relpath(full, parent))
-    sc.addPyFile(archive)
-    _SHIPPED.add(sc.applicationId)
+    # Models are fitted in parallel threads, and a session takes a file of one name only once.
+    with _SHIPPING:
+        if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
+            return
+        package_dir = os.path.dirname(os.path.abspath(__file__))
+        parent = os.path.dirname(package_dir)
+        archive = os.path.join(tempfile.mkdtemp(prefix="riskloom-package-"), "riskloom.zip")
+        with zipfile.ZipFile(archive, "w") as zf:
+            for root, _, files in os.walk(package_dir):
+                for name in files:
+                    if name.endswith(".py"):
+                        full = os.path.join(root, name)
+                        zf.write(full, os.path.relpath(full, parent))
+        sc.addPyFile(archive)
+        _SHIPPED.add(sc.applicationId)
