@@ -89,7 +89,8 @@ def test_strict_spans_equal_plain_patterns(spark):
     rnd = random.Random(3)
     parts = ["a", "@", ".", "1", "4111111111111111", " ", "-", "+", "(", "é", "😀", "b.c", "@d.e", "255", "7"]
     texts = ["".join(rnd.choice(parts) for _ in range(rnd.randrange(50))) for _ in range(400)]
-    texts += [None, "", "9" * 20_000, "x@y.zz " * 500]
+    texts += [None, "", "9" * 20_000, "x@y.zz " * 500, "call +33 1 23 45 67 89", "paid by " + " ".join("4111111111111111"),
+              "-".join("4111111111111111"), "+1 2-3 4-5 6-7 8"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: [(s.kind, s.start, s.stop) for s in r.base] for r in find_personal_data(docs).collect()}
     for i, text in enumerate(texts):
