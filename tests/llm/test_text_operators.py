@@ -99,6 +99,17 @@ def test_strict_spans_equal_plain_patterns(spark):
         assert got[i] == want, text
 
 
+def test_numbers_that_fail_their_check_stay(spark):
+    # Made-up numbers: valid ones to learn from, then an order number, a version and a card written twice.
+    rows = [(i, f"card 4111111111111111 from 10.0.0.{i} or +1 555-123-{4000 + i} now") for i in range(60)]
+    rows += [(100 + i, f"order 41111111111111{i} came") for i in range(20, 29)]
+    rows += [(200, "order 4111111111111112 is version 300.2.999.4 now"), (201, "paid 4111111111111111 4111111111111111 twice")]
+    got = {r.doc_id: r.text for r in redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[0] == "card <card> from <ip> or <phone> now"
+    assert got[200] == rows[-2][1]
+    assert got[201] == "paid <card> <card> twice"
+
+
 def test_redaction_replaces_spans_only(spark, odd_documents):
     docs = spark.createDataFrame([(1, "mail x@y.com😀 or 12.3.4.5.", 7), (2, None, 8), (3, "clean", 9)], "doc_id long, text string, kind int")
     got = {r.doc_id: (r.text, r.kind) for r in redact(docs).collect()}
