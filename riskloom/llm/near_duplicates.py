@@ -37,6 +37,8 @@ BINS = BANDS * BAND_BINS
 RARE = 4
 UNIT = 1 + float(np.log(RARE))  # the weight of a rare shingle
 CELLS, LEVELS = 512, 2
+#: For each bin, all bins in a random order of its own.
+DONORS = np.argsort(mixed(np.arange(1, BINS * BINS + 1, dtype=np.uint64) * STEP).reshape(BINS, BINS), axis=1)
 
 
 def shingles_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -84,8 +86,9 @@ def draws(text: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n: int) ->
     """Band keys of ``n`` texts from their weighted shingles (0 for a text without any).
 
     Each shingle takes part in the bin of its hash. An empty bin repeats the
-    next filled one, so that short texts have all bands too; a band takes bins
-    far from each other, which seldom repeat the same one.
+    first filled one in an order of its own (``DONORS``), so that a changed
+    shingle of a short text spoils bins all over the bands by chance, as in a
+    long text, and not a whole run of them.
     """
     def uniform(i: int) -> np.ndarray:
         return ((mixed(hashes + np.uint64(i * int(STEP) % 2**64)) >> np.uint64(11)).astype(float) + 0.5) * 2.0**-53
@@ -100,10 +103,16 @@ def draws(text: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n: int) ->
     won = rank == best[slot]
     drawn = np.zeros(n * BINS, np.uint64)
     drawn[slot[won]] = mixed(hashes[won] ^ (level[won].astype(np.int64).view(np.uint64) * STEP))
-    filled = np.tile(np.isfinite(best).reshape(n, BINS), 2)
-    ahead = np.where(filled, np.arange(2 * BINS), 2 * BINS)
-    ahead = np.minimum.accumulate(ahead[:, ::-1], axis=1)[:, ::-1][:, :BINS]
-    drawn = np.take_along_axis(drawn.reshape(n, BINS), ahead % BINS, 1).reshape(n, BAND_BINS, BANDS)
+    filled = np.isfinite(best).reshape(n, BINS)
+    donor = np.tile(np.arange(BINS), (n, 1))
+    row, place = np.nonzero(~filled & filled.any(1, keepdims=True))
+    for order in DONORS.T:
+        if not len(row):
+            break
+        donor[row, place] = order[place]
+        empty = ~filled[row, order[place]]
+        row, place = row[empty], place[empty]
+    drawn = np.take_along_axis(drawn.reshape(n, BINS), donor, 1).reshape(n, BAND_BINS, BANDS)
     keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), (n, 1))
     for i in range(BAND_BINS):
         keys = mixed(keys * STEP + drawn[:, i])

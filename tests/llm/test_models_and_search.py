@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.decontamination import find_contamination, without_contamination
 from riskloom.llm.near_duplicates import (
     Weights,
+    draws,
     may_be_similar,
     near_duplicate_groups,
     one_of_each_group,
@@ -38,6 +39,20 @@ def test_near_copies_form_groups(spark, prose):
     assert sorted(r.doc_id for r in one_of_each_group(docs).collect()) == [*range(20), 201]
 
 
+def test_similar_texts_of_any_length_share_a_band(prose):
+    weights = Weights(np.zeros(0, np.uint64), np.zeros(0, np.int64), 1)
+    for shingles, changed in [(9, 1), (20, 2), (30, 3), (45, 5), (150, 16)]:
+        texts = [prose(i, shingles + 4).split() for i in range(400)]
+        sides = [pa.array([" ".join(t) for t in texts]), pa.array([" ".join([*t[:-changed], *["new"] * changed]) for t in texts])]
+        keys = []
+        for side in sides:
+            text, hashes, counts = shingles_of(side)
+            keys.append(draws(text, hashes, weights.of(hashes, counts), len(side)))
+        similar = similarity(*sides, weights) >= 0.8 - 1e-9
+        found = (keys[0] == keys[1]).any(1)[similar]
+        assert len(found) > 300 and found.mean() > 0.98, (shingles, found.mean())
+
+
 def test_outlines_never_rule_out_similar_texts(spark, prose):
     rnd = random.Random(5)
     pairs = []
