@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.llm.tables import read_table
 from riskloom.session import ensure_package_on_executors
 
-UNSEEN = {"head", "script", "style", "template", "noscript", "title", "object", "iframe", "svg", "math", "datalist",
-          "canvas", "audio", "video", "select", "textarea"}
+UNSEEN = {"head", "script", "style", "template", "noscript", "title", "object", "iframe", "datalist",
+          "canvas", "audio", "video", "desc", "metadata", "defs", "annotation", "annotation-xml"}
+#: What may stand in a head; anything else ends one that is still open.
+HEAD_PARTS = {"head", "title", "base", "link", "meta", "script", "style", "template", "noscript"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "pre", "blockquote", "figure", "hr"}
 BLOCKS = SPACED | {"html", "body", "div", "article", "section", "nav", "aside", "header", "footer", "main", "form",
@@ -28,7 +30,7 @@ ENDS = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "td": (CELL, {"table"}), "th": (CELL, {"table"}), "tr": (CELL | {"tr"}, {"table"}),
     **{tag: (CELL | {"tr"} | ROW_GROUP, {"table"}) for tag in ROW_GROUP},
-    "body": ({"head"}, set()),
+    "body": ({"head"}, set()), "option": ({"option"}, {"select", "datalist"}),
 }
 HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 GAP = re.compile(r"[ \t\n\r\f]+")
@@ -110,6 +112,8 @@ class Renderer(HTMLParser):
         self.depth_of: Counter[str] = Counter()
 
     def handle_starttag(self, tag, attrs):
+        if self.open[-1].tag == "head" and tag not in HEAD_PARTS:
+            self.end()
         if tag in ENDS:
             ended, barrier = ENDS[tag]
             self.end_within(ended, barrier)
@@ -143,6 +147,8 @@ class Renderer(HTMLParser):
             self.end_within({tag}, CELL | {"table"} if tag not in TABLE_PARTS | {"table"} else {"table"} - {tag})
 
     def handle_data(self, data):
+        if self.open[-1].tag == "head" and data.strip(" \t\n\r\f"):
+            self.end()
         top = self.open[-1]
         if top.shown:
             top.parts.append(data.replace("\v", " ") if "\v" in data else data)
@@ -193,6 +199,8 @@ class Renderer(HTMLParser):
         elif tag in BLOCKS:
             lines = laid_out(self.plain(done.parts))
             parent.parts.append((["  " + x if x else x for x in lines] if tag in ("dd", "blockquote") else lines, tag in SPACED))
+        elif tag == "option":
+            parent.parts.extend([" ", *done.parts, " "])
         else:
             parent.parts.extend(done.parts)
 

@@ -151,3 +151,14 @@ def test_html_keeps_blocks_lists_and_table_columns():
         "Name       Age", "Jo         5", "Alexander  41", "", "a&b"]
     assert visible_text(None) == visible_text("") == ""
     assert visible_text("<div>" * 50_000 + "x") == "x"
+
+
+def test_html_head_ends_where_the_content_starts():
+    assert visible_text("<head><title>T</title><p>Hello") == "Hello"
+    assert visible_text("<html><head><meta charset=utf-8><style>p {}</style>\n Hello <b>you</b>") == "Hello you"
+    assert visible_text("<head><title>T</title></head><body>Hello") == "Hello"
+
+
+def test_html_keeps_text_in_formulas_drawings_and_fields():
+    assert visible_text("<p>a <math><mi>x</mi><annotation>no</annotation></math> <svg><title>no</title><text>b</text></svg>") == "a x b"
+    assert visible_text("<select><option>one<option>two</select> <textarea>three</textarea>") == "one two three"
