@@ -119,6 +119,12 @@ class Renderer(HTMLParser):
             self.end_within(ended, barrier)
         elif tag in BLOCKS:
             self.end_within({"p"}, BLOCKS - {"p"} | CELL)
+        if self.open[-1].tag in ROW_GROUP | {"table", "tr"}:
+            if tag == "form":  # holds nothing here: the cells after it belong to the table
+                return
+            if tag in CELL and self.open[-1].tag != "tr":
+                self.depth_of["tr"] += 1
+                self.open.append(Element("tr", self.open[-1].shown))
         given = dict(attrs)
         shown = self.open[-1].shown and tag not in UNSEEN and "hidden" not in given and not HIDING.search(given.get("style") or "")
         if tag in EMPTY:
@@ -180,15 +186,15 @@ class Renderer(HTMLParser):
         elif tag == "tr":
             cells = [p[1:] for p in done.parts if len(p) == 3 and p[0] == "cell"]
             parent.parts.append(("row", cells, 0))
-            parent.parts.extend(p for p in done.parts if isinstance(p, str) and p.strip())
+            parent.parts.extend(p for p in done.parts if (p.strip() if isinstance(p, str) else p[0] != "cell"))
         elif tag in ROW_GROUP:
             parent.parts.extend(done.parts)
         elif tag == "table":
-            rows = [p[1] for p in done.parts if isinstance(p, tuple) and p[0] == "row"]
+            rows = [p[1] if p[0] == "row" else [p[1:]] for p in done.parts if isinstance(p, tuple) and len(p) == 3]
             rest = [p for p in done.parts if isinstance(p, str) or len(p) == 2]
             parent.parts.append((laid_out(rest) + aligned(rows), True))
         elif tag == "pre":
-            text = "".join(p if isinstance(p, str) else "\n".join(p[0]) for p in done.parts if isinstance(p, str) or len(p) == 2)
+            text = "".join(p if isinstance(p, str) else "\n".join(p[0]) for p in self.plain(done.parts))
             parent.parts.append((text.replace("\v", "\n").strip("\n").split("\n") if text.strip() else [], True))
         elif tag == "li":
             mark = "- "

@@ -162,3 +162,12 @@ def test_html_head_ends_where_the_content_starts():
 def test_html_keeps_text_in_formulas_drawings_and_fields():
     assert visible_text("<p>a <math><mi>x</mi><annotation>no</annotation></math> <svg><title>no</title><text>b</text></svg>") == "a x b"
     assert visible_text("<select><option>one<option>two</select> <textarea>three</textarea>") == "one two three"
+
+
+def test_html_keeps_all_table_text():
+    assert visible_text("<table><tr><form><td>a</td><td>b</td></form></tr></table>") == "a  b"
+    assert visible_text("<table><td>a</td><td>b</td></table>") == "a  b"
+    assert visible_text("<table><tr><td>a</td></tr><td>b</td><tr><td>c</table>") == "a\nb\nc"
+    assert visible_text("<table><tr><div>x</div><td>a</td></tr></table>") == "x\na"
+    assert visible_text("<table><tr><table><tr><td>in</td></tr></table><td>a</td></tr></table>").split() == ["in", "a"]
+    assert visible_text("<table><b><td>a</td></b></table><pre><td>c</td></pre>").split() == ["a", "c"]
