@@ -70,7 +70,10 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def words_of(column: pa.Array, letters: np.ndarray = EXACT) -> Words:
-    """Words between ASCII white space, with a polynomial hash of their bytes' ``letters`` values."""
+    """Words between ASCII white space, with a polynomial hash of their bytes' ``letters`` values.
+
+    Bytes with the value 0 count as absent, wherever in a word they stand.
+    """
     data, offsets = text_bytes(column)
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = IS_WORD[data]
@@ -81,7 +84,12 @@ def words_of(column: pa.Array, letters: np.ndarray = EXACT) -> Words:
     if not len(starts):
         return Words(data, starts, ends, np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64))
     sizes = np.diff(starts, append=len(data))
-    place = np.arange(starts[0], len(data)) - np.repeat(starts, sizes)
+    if letters.all():
+        place = np.arange(starts[0], len(data)) - np.repeat(starts, sizes)
+    else:
+        counted = letters[data[starts[0]:]] != 0
+        place = np.cumsum(counted) - counted
+        place -= np.repeat(place[starts - starts[0]], sizes)
     powers = np.cumprod(np.full(int((ends - starts).max()), STEP | np.uint64(1)))
     np.minimum(place, len(powers) - 1, out=place)
     values = letters[data[starts[0]:]] * powers[place]

@@ -23,6 +23,7 @@ from riskloom.llm.near_duplicates import (
 from riskloom.llm.quality import fit_quality, score_quality
 from riskloom.llm.url_lists import judge_captures
 from riskloom.llm.vector_search import exact_top_k
+from riskloom.llm.words import FOLDED, words_of
 
 
 def test_near_copies_form_groups(spark, prose):
@@ -129,6 +130,12 @@ def test_benchmark_items_are_found_with_edits(spark, odd_documents, prose):
     assert without_contamination(odd_documents, benchmark.limit(0)).count() == 7
 
 
+def test_signs_anywhere_in_a_word_are_ignored():
+    hashes = words_of(pa.array(['hello "Hello (hello) **hel-lo**', " dont don't", "olleh"]), FOLDED).hashes.tolist()
+    assert len(set(hashes[:4])) == 1 and hashes[4] == hashes[5]
+    assert len(set(hashes)) == 3
+
+
 def test_top_k_equals_all_products(spark):
     rng = np.random.default_rng(5)
     vectors = rng.integers(-9, 9, (700, 6))
