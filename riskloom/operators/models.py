@@ -1,41 +1,26 @@
-"""Classifiers: logistic regression, random forest and two gradient-boosted presets on MLlib.
-
-All fits are distributed MLlib estimators on a vector column. Preparation
-(label codes, median fill, standardisation) is a projection with fitted
-constants, so scoring is one pass with no join. The four models' scores are
-produced by chained ``transform`` calls on one DataFrame.
-
-Boosting presets follow two well-known configurations: a depth-wise one
-(500 rounds, rate 0.05, depth 6, row and feature sampling 0.8, a minimum
-child hessian of 50, positives weighted n0/n1) and a leaf-wise one (1,000
-rounds, rate 0.03, at most 63 leaves, at least 100 rows per leaf, feature
-sampling 0.8, balanced class weights). MLlib grows trees level by level on
-first-order gradients without leaf penalties, so the presets are mapped to
-its parameters: 63 leaves become depth 6 (at most 64 leaves), the child
-hessian becomes a minimum weight fraction per node (a hessian of 50 is about
-200 units of row weight at p = 0.5), and the L1/L2 leaf penalties have no
-counterpart. Missing values go to a sentinel below every real value, so a
-split can isolate them.
-
-Early stopping follows the validation ROC-AUC round by round: boosting stops
-once ``patience`` rounds pass without a higher AUC, and the model keeps the
-earliest best round. MLlib cannot stop on AUC, so the model is fitted with a
-growing round budget until the rule fires or the round limit is reached;
-the trace and the kept round always come from the model that is kept.
+"""Classifiers: logistic regression, random forest and two gradient-boosted presets.
+
+The linear model and the forest are MLlib estimators on a vector column; the
+boosted presets are fitted by ``operators.boosting``. Preparation (label
+codes, median fill, standardisation) is a projection with fitted constants,
+so scoring is one pass with no join.
+
+The boosted presets are a depth-wise one (500 rounds, rate 0.05, depth 6, row
+and feature sampling 0.8, a minimum child hessian of 50, positives weighted
+n0/n1) and a leaf-wise one (1,000 rounds, rate 0.03, at most 63 leaves, at
+least 100 rows per leaf, feature sampling 0.8, L1 and L2 penalties of 0.1,
+balanced class weights). Missing values stay missing.
 """
 
 from __future__ import annotations
 
 import json
-import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
     LogisticRegression,
     LogisticRegressionModel,
     RandomForestClassificationModel,
@@ -45,42 +30,31 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import evaluate as ev
 from riskloom.operators import prepare as prep_ops
-from riskloom.operators.trees import Forest, read_forest, staged_margins
-from riskloom.session import ensure_package_on_executors, fresh_scratch_path
+from riskloom.operators.boosting import BoostPreset, BoostResult, Training, class_weight_pair
+from riskloom.operators.trees import Forest, load_forest, margin, save_forest
+from riskloom.session import ensure_package_on_executors
 
 KEY = "SK_ID_CURR"
 LABEL = "TARGET"
-MISSING_SENTINEL = -1.0e30
 MODEL_NAMES = ("lr", "rf", "xgb", "lgb")
 
 
-@dataclass(frozen=True)
-class BoostPreset:
-    """Settings of one gradient-boosting configuration."""
-    name: str
-    max_rounds: int
-    step_size: float
-    max_depth: int
-    min_rows_per_leaf: int
-    row_sampling: float
-    feature_sampling: float
-    min_child_hessian: float | None
-    weight_mode: str
-    seed: int = 42
-    patience: int = 50
-    max_bins: int = 64
-    first_budget: int = 100  # rounds of the first fit; doubled until the stopping rule fires
-
-
-XGB_PRESET = BoostPreset("xgb", 500, 0.05, 6, 1, 0.8, 0.8, 50.0, "ratio")
-LGB_PRESET = BoostPreset("lgb", 1000, 0.03, 6, 100, 1.0, 0.8, None, "balanced")
+XGB_PRESET = BoostPreset("xgb", 500, 0.05, max_depth=6, min_child_hessian=50.0, l2=1.0, row_sampling=0.8,
+                         feature_sampling=0.8, weight_mode="ratio")
+LGB_PRESET = BoostPreset("lgb", 1000, 0.03, max_leaves=63, min_rows_per_leaf=100, l1=0.1, l2=0.1,
+                         feature_sampling=0.8)
 
 
 @dataclass(frozen=True)
 class ForestPreset:
-    """Settings of the random forest."""
+    """Settings of the random forest.
+
+    MLlib draws each tree's rows per partition, so the rows are dealt by key
+    into ``partitions`` parts: the forest depends on this setting and on the
+    rows, not on how they were stored. Raise it for tables whose parts would
+    outgrow an executor.
+    """
     num_trees: int = 300
     max_depth: int = 12
     min_rows_per_leaf: int = 50
@@ -88,6 +62,7 @@ class ForestPreset:
     weight_mode: str = "balanced"
     seed: int = 42
     max_bins: int = 64
+    partitions: int = 32
 
 
 @dataclass(frozen=True)
@@ -159,9 +134,9 @@ def standardized_values(prep: Prep) -> list[F.Column]:
     return out
 
 
-def sentinel_values(prep: Prep) -> list[F.Column]:
-    """Each feature with missing values at the sentinel, for the boosted models."""
-    return [F.coalesce(_present(c), F.lit(MISSING_SENTINEL)) for c in prep.features]
+def present_values(prep: Prep) -> list[F.Column]:
+    """Each feature with missing values as NaN, for the boosted models."""
+    return [F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))) for c in prep.features]
 
 
 def _vector(values: list[F.Column]) -> F.Column:
@@ -178,11 +153,6 @@ def forest_input(encoded: DataFrame, prep: Prep, out: str = "features") -> DataF
     return encoded.withColumn(out, _vector(filled_values(prep)))
 
 
-def boosted_input(encoded: DataFrame, prep: Prep, out: str = "features") -> DataFrame:
-    """Features with missing values at the sentinel, as a vector column."""
-    return encoded.withColumn(out, _vector(sentinel_values(prep)))
-
-
 def class_counts(df: DataFrame, label: str = LABEL) -> dict[int, int]:
     """Rows per class (a two-row aggregate)."""
     return {int(r[label]): int(r["n"]) for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -190,30 +160,13 @@ def class_counts(df: DataFrame, label: str = LABEL) -> dict[int, int]:
 
 def class_weight_map(counts: dict[int, int], mode: str) -> dict[int, float]:
     """'ratio': positives n0/n1, negatives 1; 'balanced': n/(2·n_c)."""
-    n0, n1 = counts.get(0, 0), counts.get(1, 0)
-    if mode == "ratio":
-        return {0: 1.0, 1: (n0 / n1) if n1 else 1.0}
-    n = n0 + n1
-    return {c: (n / (2.0 * k)) if k else 1.0 for c, k in ((0, n0), (1, n1))}
-
-
-ROWS_PER_FIT_PARTITION = 250_000
+    return dict(enumerate(class_weight_pair(counts.get(0, 0), counts.get(1, 0), mode)))
 
 
 def _with_weight(df: DataFrame, weights: dict[int, float]) -> DataFrame:
     return df.withColumn("weight", prep_ops.weight_column(weights))
 
 
-def sized_for_fitting(df: DataFrame, rows: int) -> DataFrame:
-    """Merge (without a shuffle) partitions down to about ``ROWS_PER_FIT_PARTITION`` rows each.
-
-    Iterative MLlib fits run several jobs per round or level, so tiny
-    partitions only add task overhead. ``coalesce`` never adds partitions, so
-    large inputs keep their partitioning.
-    """
-    return df.coalesce(max(1, math.ceil(rows / ROWS_PER_FIT_PARTITION)))
-
-
 def probability_of_default(prob_col: str) -> F.Column:
     return vector_to_array(F.col(prob_col))[1]
 
@@ -226,7 +179,7 @@ def fit_logistic(encoded: DataFrame, prep: Prep, preset: LogisticPreset = LOGIST
     """
     counts = class_counts(encoded)
     weights = class_weight_map(counts, preset.weight_mode)
-    data = sized_for_fitting(_with_weight(linear_input(encoded, prep), weights), sum(counts.values()))
+    data = _with_weight(linear_input(encoded, prep), weights)
     total_weight = data.agg(F.sum("weight")).first()[0]
     lr = LogisticRegression(featuresCol="features", labelCol=LABEL, weightCol="weight",
                             regParam=1.0 / (preset.c * total_weight), elasticNetParam=0.0,
@@ -238,7 +191,8 @@ def fit_forest(encoded: DataFrame, prep: Prep, preset: ForestPreset = FOREST_PRE
     """Class-weighted random forest on median-filled inputs."""
     counts = class_counts(encoded)
     weights = class_weight_map(counts, preset.weight_mode)
-    data = sized_for_fitting(_with_weight(forest_input(encoded, prep), weights), sum(counts.values()))
+    data = _with_weight(forest_input(encoded, prep), weights).select(KEY, LABEL, "features", "weight") \
+        .repartition(preset.partitions, KEY).sortWithinPartitions(KEY)
     rf = RandomForestClassifier(featuresCol="features", labelCol=LABEL, weightCol="weight",
                                 numTrees=preset.num_trees, maxDepth=preset.max_depth,
                                 minInstancesPerNode=preset.min_rows_per_leaf,
@@ -247,151 +201,30 @@ def fit_forest(encoded: DataFrame, prep: Prep, preset: ForestPreset = FOREST_PRE
     return rf.fit(data)
 
 
-def _min_weight_fraction(preset: BoostPreset, total_weight: float) -> float:
-    if not preset.min_child_hessian or total_weight <= 0:
-        return 0.0
-    return float(min(0.49, 4.0 * preset.min_child_hessian / total_weight))
-
-
-def _gbt(preset: BoostPreset, rounds: int, total_weight: float) -> GBTClassifier:
-    return GBTClassifier(featuresCol="features", labelCol=LABEL, weightCol="weight", maxIter=rounds,
-                         stepSize=preset.step_size, maxDepth=preset.max_depth,
-                         minInstancesPerNode=preset.min_rows_per_leaf, subsamplingRate=preset.row_sampling,
-                         featureSubsetStrategy=str(preset.feature_sampling),
-                         minWeightFractionPerNode=_min_weight_fraction(preset, total_weight),
-                         maxBins=preset.max_bins, seed=preset.seed)
+def fit_boosted(train: DataFrame, val: DataFrame | None, prep: Prep, preset: BoostPreset, path: str,
+                early_stopping: bool = True, break_after: int | None = None) -> BoostResult | None:
+    """Fit a boosted preset, or continue the training saved under ``path``.
 
-
-def gbt_forest(model: GBTClassificationModel, spark: SparkSession, n_features: int) -> Forest:
-    """The trees of a fitted boosted model as arrays (through its saved node table)."""
-    path = fresh_scratch_path(spark, "tree-tables")
-    model.save(path)
-    return read_forest(spark, path, model.treeWeights, n_features, kind="boosted")
-
-
-def forest_arrays(model: RandomForestClassificationModel, spark: SparkSession, n_features: int) -> Forest:
-    """The trees of a fitted random forest as arrays."""
-    path = fresh_scratch_path(spark, "tree-tables")
-    model.save(path)
-    return read_forest(spark, path, model.treeWeights, n_features, kind="forest")
-
-
-def truncate_gbt(spark: SparkSession, model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
-    """A boosted model made of the first ``rounds`` trees of ``model``.
-
-    MLlib has no public call that keeps a prefix of a fitted ensemble, so the
-    JVM model is rebuilt from the first trees and weights with the model
-    class's own constructor; the result saves, loads and scores like any
-    fitted model.
+    With early stopping the model keeps the earliest best validation round.
+    ``break_after`` leaves the training after that many rounds.
     """
-    if rounds >= model.getNumTrees:
-        return model
-    sc = spark.sparkContext
-    jvm, gateway = sc._jvm, sc._gateway
-    jmodel = model._java_obj
-    jtrees = jmodel.trees()
-    tree_class = jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel
-    trees = gateway.new_array(tree_class, rounds)
-    weights = gateway.new_array(gateway.jvm.double, rounds)
-    for i in range(rounds):
-        trees[i] = jtrees[i]
-        weights[i] = float(model.treeWeights[i])
-    jnew = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-        jmodel.uid(), trees, weights, jmodel.numFeatures(), jmodel.numClasses())
-    truncated = GBTClassificationModel(jnew)
-    truncated._transfer_params_from_java()
-    return truncated
-
-
-def staged_auc(forest: Forest, val_vectors: DataFrame, key: str = KEY) -> DataFrame:
-    """Validation ROC-AUC of the first r trees, for every r: (round, roc_auc).
-
-    Cumulative margins are computed per Arrow batch with NumPy (the trees are
-    shipped inside the function); the long (round, row) table then goes through
-    the exact AUC, whatever its size.
-    """
-    ensure_package_on_executors(val_vectors.sparkSession)
-    n_features = forest.n_features
-    rounds = len(forest.trees)
-
-    def matrix(pdf):
-        return np.stack(pdf["_x"].to_numpy()).reshape(len(pdf), n_features)
+    training = Training(train.sparkSession, path, prep.features, preset)
+    rows = train.withColumn("held_out", F.lit(-1))
+    if val is not None:
+        rows = rows.unionByName(val.withColumn("held_out", F.lit(0)))
+    training.prepare(rows, KEY, LABEL)
+    return training.run(early_stopping, break_after)
 
-    def margins(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            m = staged_margins(forest, matrix(pdf))
-            yield pd.DataFrame({
-                "round": np.tile(np.arange(1, rounds + 1, dtype=np.int32), len(pdf)),
-                "label": np.repeat(pdf[LABEL].to_numpy(dtype=np.int32), rounds),
-                "score": m.reshape(-1),
-            })
 
-    vectors = val_vectors.select(key, LABEL, vector_to_array("features").alias("_x"))
-    return ev.roc_auc(vectors.mapInPandas(margins, "round int, label int, score double"), by="round")
+def boosted_probability(forest: Forest, values: list[F.Column]) -> F.Column:
+    """Probability of default from a boosted model, computed per Arrow batch."""
+    @F.pandas_udf("double")
+    def probability(rows: pd.Series) -> pd.Series:
+        if rows.empty:
+            return pd.Series([], dtype=float)
+        return pd.Series(1.0 / (1.0 + np.exp(-margin(forest, np.stack(rows.to_numpy())))))
 
-
-def stopping_round(trace: list[tuple[int, float]], patience: int, limit: int, fitted: int) -> tuple[int | None, int]:
-    """(stop round, best round) of a round-by-round AUC trace, or (None, best) if more rounds are needed.
-
-    Boosting stops once ``patience`` rounds pass without a higher AUC than the
-    best so far; the kept round is the earliest with the best AUC.
-    """
-    best_round, best = 0, -math.inf
-    for r, auc in sorted(trace):
-        value = -math.inf if auc is None or (isinstance(auc, float) and math.isnan(auc)) else auc
-        if value > best:
-            best, best_round = value, r
-        elif r - best_round >= patience:
-            return r, best_round
-    if fitted >= limit:
-        return fitted, best_round
-    return None, best_round
-
-
-def best_round(forest: Forest, val_vectors: DataFrame, patience: int = 50,
-               limit: int | None = None) -> tuple[int | None, int, list[tuple[int, float]]]:
-    """Stopping round, kept (earliest best) round and the AUC trace of a fitted boosted model."""
-    trace = [(int(r["round"]), r["roc_auc"]) for r in staged_auc(forest, val_vectors).collect()]
-    fitted = len(forest.trees)
-    stop, best = stopping_round(trace, patience, limit or fitted, fitted)
-    return stop, best, trace
-
-
-@dataclass
-class BoostResult:
-    model: GBTClassificationModel
-    forest: Forest
-    trace: list[tuple[int, float]]
-    stop_round: int
-    best_round: int
-
-
-def fit_boosted(train: DataFrame, val: DataFrame, prep: Prep, preset: BoostPreset,
-                early_stopping: bool = True) -> BoostResult:
-    """Fit a boosted preset; with early stopping, keep the earliest best validation round."""
-    spark = train.sparkSession
-    counts = class_counts(train)
-    weights = class_weight_map(counts, preset.weight_mode)
-    data = sized_for_fitting(_with_weight(boosted_input(train, prep), weights).select("features", LABEL, "weight"),
-                             sum(counts.values()))
-    total_weight = data.agg(F.sum("weight")).first()[0]
-    if not early_stopping:
-        model = _gbt(preset, preset.max_rounds, total_weight).fit(data)
-        forest = gbt_forest(model, spark, len(prep.features))
-        return BoostResult(model, forest, [], preset.max_rounds, preset.max_rounds)
-    val_vectors = boosted_input(val, prep).select(KEY, LABEL, "features")
-    budget = min(preset.first_budget, preset.max_rounds)
-    while True:
-        model = _gbt(preset, budget, total_weight).fit(data)
-        forest = gbt_forest(model, spark, len(prep.features))
-        stop, best, trace = best_round(forest, val_vectors, preset.patience, preset.max_rounds)
-        if stop is not None:
-            break
-        budget = min(preset.max_rounds, budget * 2)
-    kept = max(best, 1)
-    return BoostResult(truncate_gbt(spark, model, kept), forest.prefix(kept), [t for t in trace if t[0] <= stop], stop, kept)
+    return probability(F.array(*values))
 
 
 # --- scoring ---------------------------------------------------------------------------------
@@ -408,23 +241,24 @@ def _set_outputs(model, name: str, features: str):
 def score_with(models: dict, prep: Prep, df: DataFrame, keep=(KEY,)) -> DataFrame:
     """Probability of default from each model, in one pass: columns ``TARGET_<name>``.
 
-    The three input vectors (standardised, filled, sentinel) are built in one
-    projection and the models are applied as chained transforms, so there is
-    no join and no shuffle.
+    All model inputs are built in one projection and the models applied to the
+    same rows, so there is no join and no shuffle.
     """
     return score_encoded(models, prep, encode(df, prep, keep=list(keep)), keep)
 
 
 def score_encoded(models: dict, prep: Prep, encoded: DataFrame, keep=(KEY,)) -> DataFrame:
     """``score_with`` for rows whose features are already encoded as doubles."""
-    vec = encoded.select(*keep, _vector(standardized_values(prep)).alias("_v_lin"),
-                         _vector(filled_values(prep)).alias("_v_fill"),
-                         _vector(sentinel_values(prep)).alias("_v_boost"))
-    inputs = {"lr": "_v_lin", "rf": "_v_fill", "xgb": "_v_boost", "lgb": "_v_boost"}
-    out = vec
+    ensure_package_on_executors(encoded.sparkSession)
+    boosted = {n: m for n, m in models.items() if isinstance(m, Forest)}
+    inputs = {"lr": standardized_values, "rf": filled_values}
+    out = encoded.select(*keep, *[_vector(inputs[n](prep)).alias(f"_v_{n}") for n in models if n not in boosted],
+                         *[boosted_probability(m, present_values(prep)).alias(f"TARGET_{n}") for n, m in boosted.items()])
     for name, model in models.items():
-        out = _set_outputs(model, name, inputs[name]).transform(out)
-    return out.select(*keep, *[probability_of_default(f"_p_{n}").alias(f"TARGET_{n}") for n in models])
+        if name not in boosted:
+            out = _set_outputs(model, name, f"_v_{name}").transform(out).withColumn(
+                f"TARGET_{name}", probability_of_default(f"_p_{name}"))
+    return out.select(*keep, *[f"TARGET_{n}" for n in models])
 
 
 def predict_proba(model, prep: Prep, df: DataFrame, name: str, keep=(KEY,)) -> DataFrame:
@@ -450,14 +284,16 @@ class Bundle:
     metadata: dict
 
 
-_MODEL_CLASSES = {"lr": LogisticRegressionModel, "rf": RandomForestClassificationModel,
-                  "xgb": GBTClassificationModel, "lgb": GBTClassificationModel}
+_MLLIB_CLASSES = {"lr": LogisticRegressionModel, "rf": RandomForestClassificationModel}
 
 
 def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> None:
-    """Write models (MLlib format), preparation tables (Parquet) and metadata (JSON) under a new ``path``."""
+    """Write models (boosted ones as node tables, others in MLlib format), preparation tables (Parquet) and metadata (JSON) under a new ``path``."""
     for name, model in bundle.models.items():
-        model.write().save(f"{path}/models/{name}")
+        if isinstance(model, Forest):
+            save_forest(spark, [model], f"{path}/models/{name}")
+        else:
+            model.write().save(f"{path}/models/{name}")
     codes = [(c, v, i) for c, vals in bundle.prep.vocab.items() for i, v in enumerate(vals)]
     spark.createDataFrame(codes, "column_name string, value string, code int").write.parquet(f"{path}/label_codes")
     spark.createDataFrame([(c, float(v)) for c, v in bundle.prep.fills.items()], "feature string, fill double") \
@@ -478,8 +314,9 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
     fills = {r["feature"]: r["fill"] for r in spark.read.parquet(f"{path}/fills").collect()}
     scaler = {r["feature"]: (r["mean"], r["scale"]) for r in spark.read.parquet(f"{path}/scaler").collect()}
     prep = Prep(info["features"], info["categorical"], info["numeric"], vocab, fills, scaler)
-    models = {name: _MODEL_CLASSES[name].load(f"{path}/models/{name}") for name in MODEL_NAMES
-              if name in info["metadata"].get("models", MODEL_NAMES)}
+    models = {name: _MLLIB_CLASSES[name].load(f"{path}/models/{name}") if name in _MLLIB_CLASSES
+              else load_forest(spark, f"{path}/models/{name}", len(prep.features))
+              for name in MODEL_NAMES if name in info["metadata"].get("models", MODEL_NAMES)}
     return Bundle(prep, models, info["metadata"])
 
 

@@ -1,11 +1,9 @@
-"""Tree ensembles as arrays: node tables, staged margins and exact Shapley values.
+"""Tree ensembles as arrays: node tables, margins and exact Shapley values.
 
-MLlib tree models are read back from the node table their ``save`` writes
-(``treeID`` and ``nodeData`` with split, children, prediction, gain and raw
-row count); access to that layout is kept in ``read_forest``. The ensemble
-is a fitted parameter of bounded size (rounds × nodes), so it is collected
-once and shipped to the executors inside the Pandas functions, which then
-evaluate Arrow batches of rows with NumPy.
+An ensemble is a fitted parameter of bounded size (rounds × nodes). It is
+stored as a table with one row per node, collected once and shipped to the
+executors inside the Pandas functions, which evaluate Arrow batches of rows
+with NumPy.
 
 ``tree_shap`` is path-dependent TreeSHAP (Lundberg et al., 2020), written to
 process a whole batch of rows per tree walk: the walk over nodes is the
@@ -15,15 +13,25 @@ differ, so each path weight is a vector over the batch.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+NODE_SCHEMA = ("model int, tree int, node int, feature int, threshold double, left int, right int, value double, "
+               "cover double, gain double, missing_left boolean")
 
 
 @dataclass
 class Tree:
-    """One binary tree; children are -1 at leaves; a row goes left when x[feature] <= threshold."""
+    """One binary tree with its root at node 0; children are -1 at leaves.
+
+    A row goes left when x[feature] <= threshold; a missing value (NaN) goes
+    left where ``missing_left`` is true, else right.
+    """
     feature: np.ndarray
     threshold: np.ndarray
     left: np.ndarray
@@ -31,17 +39,26 @@ class Tree:
     value: np.ndarray
     cover: np.ndarray
     gain: np.ndarray
-    root: int = 0
-
-    @property
-    def depth(self) -> int:
-        best, stack = 0, [(self.root, 0)]
-        while stack:
-            node, d = stack.pop()
-            best = max(best, d)
+    missing_left: np.ndarray | None = None
+
+    def __post_init__(self) -> None:
+        if self.missing_left is None:
+            self.missing_left = np.zeros(len(self.feature), bool)
+
+    def goes_left(self, node, x: np.ndarray) -> np.ndarray:
+        """Whether values ``x`` of the node's feature (of each row's node, if given as an array) go left."""
+        return np.where(np.isnan(x), self.missing_left[node], x <= self.threshold[node])
+
+    def compact(self) -> Tree:
+        """The same tree without nodes that the root does not reach."""
+        order = [0]
+        for node in order:
             if self.left[node] >= 0:
-                stack += [(int(self.left[node]), d + 1), (int(self.right[node]), d + 1)]
-        return best
+                order += [int(self.left[node]), int(self.right[node])]
+        number = np.full(len(self.feature) + 1, -1, np.int64)
+        number[order] = np.arange(len(order))
+        return Tree(self.feature[order], self.threshold[order], number[self.left[order]], number[self.right[order]],
+                    self.value[order], self.cover[order], self.gain[order], self.missing_left[order])
 
 
 @dataclass
@@ -50,65 +67,46 @@ class Forest:
     trees: list[Tree]
     weights: np.ndarray
     n_features: int
-    kind: str = "boosted"
-    meta: dict = field(default_factory=dict)
 
     def prefix(self, rounds: int) -> Forest:
-        return Forest(self.trees[:rounds], self.weights[:rounds], self.n_features, self.kind, dict(self.meta))
+        return Forest(self.trees[:rounds], self.weights[:rounds], self.n_features)
 
 
-def read_forest(spark: SparkSession, path: str, weights, n_features: int, kind: str = "boosted") -> Forest:
-    """Read the node table of a saved MLlib tree ensemble into arrays.
+def save_forest(spark: SparkSession, forests: Sequence[Forest], path: str) -> None:
+    """Write the nodes of one or several ensembles as one Parquet table (a new folder)."""
+    parts = [pd.DataFrame({
+        "model": m, "tree": t, "node": np.arange(len(tree.feature)), "feature": tree.feature,
+        "threshold": tree.threshold, "left": tree.left, "right": tree.right, "value": w * tree.value,
+        "cover": tree.cover, "gain": tree.gain, "missing_left": tree.missing_left})
+        for m, forest in enumerate(forests) for t, (tree, w) in enumerate(zip(forest.trees, forest.weights))]
+    spark.createDataFrame(pd.concat(parts), NODE_SCHEMA).coalesce(1).write.parquet(path)
 
-    ``path`` is the folder written by ``model.save``; its ``data`` holds one
-    row per node. The table has (trees × nodes) rows, a bounded fitted
-    parameter, and is collected to build the arrays.
-    """
-    rows = spark.read.parquet(f"{path}/data").select(
-        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.rawCount", "nodeData.gain",
-        "nodeData.leftChild", "nodeData.rightChild", "nodeData.split.featureIndex",
-        "nodeData.split.leftCategoriesOrThreshold").collect()
-    by_tree: dict[int, list] = {}
-    for r in rows:
-        by_tree.setdefault(int(r["treeID"]), []).append(r)
-    trees = []
-    for tid in sorted(by_tree):
-        nodes = by_tree[tid]
-        size = max(int(r["id"]) for r in nodes) + 1
-        feat = np.full(size, -1, dtype=np.int64)
-        thr = np.zeros(size)
-        left = np.full(size, -1, dtype=np.int64)
-        right = np.full(size, -1, dtype=np.int64)
-        value = np.zeros(size)
-        cover = np.zeros(size)
-        gain = np.zeros(size)
-        for r in nodes:
-            i = int(r["id"])
-            value[i] = float(r["prediction"])
-            cover[i] = float(r["rawCount"])
-            left[i], right[i] = int(r["leftChild"]), int(r["rightChild"])
-            if left[i] >= 0:
-                feat[i] = int(r["featureIndex"])
-                thr[i] = float(r["leftCategoriesOrThreshold"][0])
-                gain[i] = float(r["gain"])
-        referenced = set(left[left >= 0].tolist()) | set(right[right >= 0].tolist())
-        root = next(int(r["id"]) for r in nodes if int(r["id"]) not in referenced)
-        trees.append(Tree(feat, thr, left, right, value, cover, gain, root))
-    return Forest(trees, np.asarray(weights, dtype=float)[:len(trees)], n_features, kind)
+
+def load_forest(spark: SparkSession, path: str, n_features: int, model: int = 0) -> Forest:
+    """Read one ensemble written by ``save_forest``."""
+    nodes = spark.read.parquet(path).where(F.col("model") == model).toPandas().sort_values(["tree", "node"])
+    trees = [Tree(*[t[c].to_numpy(np.int64 if c in ("feature", "left", "right") else float) for c in
+                    ("feature", "threshold", "left", "right", "value", "cover", "gain")], t["missing_left"].to_numpy(bool))
+             for _, t in nodes.groupby("tree")]
+    return Forest(trees, np.ones(len(trees)), n_features)
+
+
+def concatenate(parts: Sequence[Forest], n_features: int) -> Forest:
+    """One ensemble of the trees of several, in their order."""
+    trees = [t for p in parts for t in p.trees]
+    return Forest(trees, np.concatenate([np.empty(0), *[p.weights for p in parts]]), n_features)
 
 
 def tree_predict(tree: Tree, X: np.ndarray) -> np.ndarray:
     """Leaf value reached by each row of X."""
-    node = np.full(X.shape[0], tree.root, dtype=np.int64)
+    node = np.zeros(X.shape[0], dtype=np.int64)
     rows = np.arange(X.shape[0])
-    for _ in range(tree.depth):
-        internal = tree.left[node] >= 0
-        if not internal.any():
-            break
-        f = np.where(internal, tree.feature[node], 0)
-        go_left = X[rows, f] <= tree.threshold[node]
-        node = np.where(internal, np.where(go_left, tree.left[node], tree.right[node]), node)
-    return tree.value[node]
+    while True:
+        rows = rows[tree.left[node[rows]] >= 0]
+        if not len(rows):
+            return tree.value[node]
+        at = node[rows]
+        node[rows] = np.where(tree.goes_left(at, X[rows, tree.feature[at]]), tree.left[at], tree.right[at])
 
 
 def staged_margins(forest: Forest, X: np.ndarray) -> np.ndarray:
@@ -142,7 +140,7 @@ def expected_value(tree: Tree) -> float:
         cover = tree.cover[node] if tree.cover[node] > 0 else 1.0
         return (tree.cover[lc] * walk(lc) + tree.cover[rc] * walk(rc)) / cover
 
-    return walk(tree.root)
+    return walk(0)
 
 
 # --- path-dependent TreeSHAP, vectorised over a batch of rows -------------------------------
@@ -202,7 +200,7 @@ def tree_shap(tree: Tree, X: np.ndarray, phi: np.ndarray, scale: float = 1.0) ->
                 phi[:, path[i][0]] += w * (path[i][2] - path[i][1]) * v
             return
         d = int(tree.feature[node])
-        go_left = (X[:, d] <= tree.threshold[node]).astype(float)
+        go_left = tree.goes_left(node, X[:, d]).astype(float)
         in_zero, in_one = 1.0, np.ones(n)
         for k in range(1, len(path)):
             if path[k][0] == d:
@@ -214,7 +212,7 @@ def tree_shap(tree: Tree, X: np.ndarray, phi: np.ndarray, scale: float = 1.0) ->
         recurse(lc, path, in_zero * tree.cover[lc] / cover, in_one * go_left, d)
         recurse(rc, path, in_zero * tree.cover[rc] / cover, in_one * (1.0 - go_left), d)
 
-    recurse(tree.root, [], 1.0, np.ones(n), -1)
+    recurse(0, [], 1.0, np.ones(n), -1)
 
 
 def forest_shap(forest: Forest, X: np.ndarray, output_scale: float = 1.0) -> tuple[np.ndarray, float]:

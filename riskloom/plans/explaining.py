@@ -16,7 +16,6 @@ from riskloom.operators import explain as X
 from riskloom.operators import models as M
 from riskloom.operators import prepare as P
 from riskloom.operators.reasons import reason_codes as readable_reasons
-from riskloom.operators.trees import Forest, read_forest
 from riskloom.plans.modeling import ensure_training_run, load_run_bundle
 from riskloom.plans.store import ensure_built, run_path, stored_gold
 from riskloom.sources.io import read_table
@@ -25,18 +24,13 @@ KEY, LABEL = "SK_ID_CURR", "TARGET"
 EXPLAINED_MODEL = "xgb"
 
 
-def _forest(spark: SparkSession, bundle: M.Bundle, run: str, name: str) -> Forest:
-    model = bundle.models[name]
-    return read_forest(spark, f"{run}/bundle/models/{name}", model.treeWeights, len(bundle.prep.features))
-
-
 def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 25 features of each boosted model: mean gain share (xgb) and split count (lgb)."""
     run = ensure_training_run(spark, data_dir)
     bundle = load_run_bundle(spark, data_dir)
     parts = []
     for name, kind in (("xgb", "gain"), ("lgb", "split")):
-        nodes = spark.read.parquet(f"{run}/bundle/models/{name}/data")
+        nodes = spark.read.parquet(f"{run}/bundle/models/{name}")
         parts.append(X.tree_importance(nodes, bundle.prep.features, kind, 25)
                      .select(F.lit(name).alias("model"), "feature", "importance", "rank"))
     return parts[0].unionByName(parts[1])
@@ -53,7 +47,7 @@ def _ensure_shap(spark: SparkSession, data_dir: str, which: str) -> str:
 
     def build(path: str) -> None:
         bundle = load_run_bundle(spark, data_dir)
-        forest = _forest(spark, bundle, run, EXPLAINED_MODEL)
+        forest = bundle.models[EXPLAINED_MODEL]
         if which == "validation":
             rows = spark.read.parquet(f"{run}/encoded").where(F.col("part") == "validation")
         else:

@@ -20,6 +20,7 @@ import riskloom
 from riskloom.operators import evaluate as ev
 from riskloom.operators import models as M
 from riskloom.operators import prepare as P
+from riskloom.operators.boosting import Training
 from riskloom.operators.profile import population_stability
 from riskloom.plans.etl import gold_etl
 from riskloom.plans.store import complete_attempt, ensure_built, fingerprint, run_path, stored_gold
@@ -138,8 +139,8 @@ def train_and_save(spark: SparkSession, data_dir: str, path: str, exclude=()) ->
     fits = M.fit_in_parallel({
         "lr": lambda: M.fit_logistic(train, prep),
         "rf": lambda: M.fit_forest(train, prep),
-        "xgb": lambda: M.fit_boosted(train, val, prep, M.XGB_PRESET),
-        "lgb": lambda: M.fit_boosted(train, val, prep, M.LGB_PRESET),
+        "xgb": lambda: M.fit_boosted(train, val, prep, M.XGB_PRESET, f"{path}/training/xgb"),
+        "lgb": lambda: M.fit_boosted(train, val, prep, M.LGB_PRESET, f"{path}/training/lgb"),
     })
     models = {"lr": fits["lr"], "rf": fits["rf"], "xgb": fits["xgb"].model, "lgb": fits["lgb"].model}
     scored = M.score_encoded(models, prep, val, keep=(KEY, LABEL))
@@ -378,32 +379,20 @@ def linear_shap(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate_boosted(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Five-fold stratified cross-validation of the depth-wise boosted preset (no early stopping).
 
-    Folds are fitted concurrently; each fold's held-out rows are scored, and
-    the AUC per fold, their mean and population standard deviation reported.
+    The folds' models grow side by side in the same passes over the rows, each
+    without its own fold; the AUC per fold, their mean and population standard
+    deviation are reported.
     """
     def build(path: str) -> None:
         gold = stored_gold(spark, data_dir)[0]
         feats, cats, nums, vocab = M.fit_vocab(gold)
         prep = M.Prep(feats, cats, nums, vocab)
         M.encode(P.stratified_folds(gold, k=k), prep, keep=(KEY, LABEL, "fold")).write.parquet(f"{path}/encoded")
-        encoded = spark.read.parquet(f"{path}/encoded")
-
-        def run(fold: int):
-            def fit():
-                result = M.fit_boosted(encoded.where(F.col("fold") != fold), None, prep, M.XGB_PRESET,
-                                       early_stopping=False)
-                held_out = encoded.where(F.col("fold") == fold)
-                return M.score_encoded({"xgb": result.model}, prep, held_out, keep=(KEY, LABEL)) \
-                    .withColumn("fold", F.lit(fold))
-            return fit
-
-        scored = M.fit_in_parallel({i: run(i) for i in range(k)}, workers=k)
-        held = scored[0]
-        for i in range(1, k):
-            held = held.unionByName(scored[i])
-        held.write.parquet(f"{path}/held_out")
-        ev.roc_auc(spark.read.parquet(f"{path}/held_out"), "fold", LABEL, "TARGET_xgb").write.parquet(
-            f"{path}/per_fold")
+        folds = spark.read.parquet(f"{path}/encoded").withColumnRenamed("fold", "held_out")
+        training = Training(spark, f"{path}/training", prep.features, M.XGB_PRESET, models=k)
+        training.prepare(folds, KEY, LABEL)
+        training.run(early_stopping=False)
+        ev.roc_auc(training.held_out_scores(), "fold").write.parquet(f"{path}/per_fold")
 
     path = ensure_built(spark, f"{run_path(spark, data_dir)}/cross_validation", build)
     per_fold = spark.read.parquet(f"{path}/per_fold")

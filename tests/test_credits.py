@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import differences, duck, table_dir
+from tests.tables import differences, duck, table_dir
 
 from riskloom.operators import credits as operators
 from riskloom.plans import credits

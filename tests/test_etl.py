@@ -15,7 +15,7 @@ from riskloom.operators import prepare as P
 from riskloom.operators.features import application_features
 from riskloom.plans import etl, etl_sql
 from riskloom.sources.schemas import APPLICATION_TRAIN, RAW_SCHEMAS
-from tests.conftest import differences, duck, table_dir
+from tests.tables import differences, duck, table_dir
 
 
 def _app(spark, rows):

@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 
 from riskloom.operators import evaluate as ev
 from riskloom.operators import models as M
-from riskloom.operators.trees import margin
+from riskloom.operators.boosting import stopping_round
 
 
 @pytest.fixture(scope="module")
@@ -52,32 +52,18 @@ def test_logistic_reaches_the_stated_optimum(labelled):
     assert model.intercept == pytest.approx(beta[-1], abs=1e-5)
 
 
-def test_boosted_truncation_and_arrays_agree(spark, labelled):
-    encoded, prep = labelled
-    preset = dataclasses.replace(M.XGB_PRESET, max_rounds=12, first_budget=12, max_depth=3, min_child_hessian=None)
-    result = M.fit_boosted(encoded, None, prep, preset, early_stopping=False)
-    short = M.truncate_gbt(spark, result.model, 5)
-    assert short.getNumTrees == 5
-    frame = short.transform(M.boosted_input(encoded, prep)).select(
-        vector_to_array("features").alias("x"), vector_to_array("probability")[1].alias("p")).toPandas()
-    X = np.stack(frame.x.to_numpy())
-    forest = result.forest.prefix(5)
-    expected = 1 / (1 + np.exp(-2 * margin(forest, X)))
-    assert np.allclose(frame.p.to_numpy(), expected, atol=1e-12)
-
-
 def test_stopping_rule():
     trace = [(r, 0.6 + 0.01 * min(r, 10)) for r in range(1, 80)]
-    assert M.stopping_round(trace, patience=50, limit=500, fitted=79) == (60, 10)
-    assert M.stopping_round(trace[:30], patience=50, limit=500, fitted=30) == (None, 10)
-    assert M.stopping_round(trace[:30], patience=50, limit=30, fitted=30) == (30, 10)
+    assert stopping_round(trace, patience=50, limit=500) == (60, 10)
+    assert stopping_round(trace[:30], patience=50, limit=500) == (None, 10)
+    assert stopping_round(trace[:30], patience=50, limit=30) == (30, 10)
 
 
 def test_bundle_round_trip_scores_identically(spark, labelled, scratch):
     encoded, prep = labelled
     models = {"lr": M.fit_logistic(encoded, prep),
               "xgb": M.fit_boosted(encoded, None, prep, dataclasses.replace(
-                  M.XGB_PRESET, max_rounds=6, first_budget=6, max_depth=3, min_child_hessian=None),
+                  M.XGB_PRESET, max_rounds=6, max_depth=3, min_child_hessian=1.0), os.path.join(scratch, "training"),
                   early_stopping=False).model}
     path = os.path.join(scratch, "bundle")
     M.save_bundle(spark, M.Bundle(prep, models, {"models": list(models)}), path)
@@ -88,29 +74,15 @@ def test_bundle_round_trip_scores_identically(spark, labelled, scratch):
                        atol=0, rtol=0)
 
 
-def test_trace_ends_with_the_auc_of_the_whole_model(spark, labelled):
-    encoded, prep = labelled
-    preset = dataclasses.replace(M.XGB_PRESET, max_rounds=8, first_budget=8, max_depth=3, min_child_hessian=None)
-    result = M.fit_boosted(encoded, None, prep, preset, early_stopping=False)
-    vectors = M.boosted_input(encoded, prep).select("SK_ID_CURR", "TARGET", "features")
-    trace = {r["round"]: r.roc_auc for r in M.staged_auc(result.forest, vectors).collect()}
-    scores = result.model.transform(vectors).select("TARGET", vector_to_array("probability")[1].alias("score")).toPandas()
-    bad, good = (scores.score[scores.TARGET == y].to_numpy() for y in (1, 0))
-    want = np.mean((bad[:, None] > good) + 0.5 * (bad[:, None] == good))
-    assert set(trace) == set(range(1, 9))
-    assert abs(trace[8] - want) < 1e-6
-
-
-def test_models_learn_a_planted_signal(spark, labelled):
+def test_models_learn_a_planted_signal(spark, labelled, scratch):
     encoded, prep = labelled
     held_out = encoded.where("SK_ID_CURR % 4 = 0")
     train = encoded.where("SK_ID_CURR % 4 <> 0")
     forest = M.fit_forest(train, prep, dataclasses.replace(M.FOREST_PRESET, num_trees=60, min_rows_per_leaf=10))
-    depth_wise = M.fit_boosted(train, held_out, prep, dataclasses.replace(M.XGB_PRESET, max_rounds=40,
-                                                                          first_budget=40, patience=10))
-    leaf_wise = M.fit_boosted(train, held_out, prep, dataclasses.replace(M.LGB_PRESET, max_rounds=40,
-                                                                         first_budget=40, patience=10,
-                                                                         min_rows_per_leaf=10))
+    depth_wise = M.fit_boosted(train, held_out, prep, dataclasses.replace(
+        M.XGB_PRESET, max_rounds=40, patience=10, min_child_hessian=5.0), f"{scratch}/depth")
+    leaf_wise = M.fit_boosted(train, held_out, prep, dataclasses.replace(
+        M.LGB_PRESET, max_rounds=40, patience=10, min_rows_per_leaf=10), f"{scratch}/leaf")
     linear = M.fit_logistic(train, prep)
     scored = M.score_encoded({"lr": linear, "rf": forest, "xgb": depth_wise.model, "lgb": leaf_wise.model}, prep,
                              held_out, keep=("SK_ID_CURR", "TARGET"))

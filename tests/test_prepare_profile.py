@@ -10,7 +10,7 @@ from riskloom.operators import prepare as P
 from riskloom.operators import profile as prof
 from riskloom.plans import etl, modeling, modeling_sql, profiling, profiling_sql
 from riskloom.sources.schemas import RAW_SCHEMAS
-from tests.conftest import differences, duck, table_dir
+from tests.tables import differences, duck, table_dir
 
 
 def test_exact_percentiles_match_numpy_above_the_sketch_accuracy(spark):

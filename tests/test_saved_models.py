@@ -8,7 +8,7 @@ import sys
 import tempfile
 
 import pytest
-from conftest import table_dir
+from tests.tables import table_dir
 
 from riskloom.plans import modeling
 from riskloom.plans.store import fingerprint

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.__main__ import main
 from riskloom.sources import io
 from riskloom.sources.schemas import CSV_FILE_NAMES, RAW_SCHEMAS, RAW_TABLES
-from tests.conftest import differences, table_dir
+from tests.tables import differences, table_dir
 
 
 def test_csv_round_trip_keeps_rows_and_types(spark, scratch):
