@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import evaluate as ev
-from riskloom.operators.trees import Forest, Tree, concatenate, load_forest, save_forest
+from riskloom.operators.trees import Forest, Tree, load_forest, save_forest
 from riskloom.session import ensure_package_on_executors, path_exists
 
 BIN_SAMPLE_ROWS = 20_000    # rows, drawn by key, whose quantiles set the bin edges
@@ -211,8 +211,10 @@ def _add(a: list[np.ndarray], b: list[np.ndarray]) -> list[np.ndarray]:
     return [x + y for x, y in zip(a, b)]
 
 
-def _with_trees(block: Block, trees: list[Tree], missing: int) -> Block:
-    margins = block.margins + np.stack([t.value[_leaf_of(t, block.bins, missing)] for t in trees])
+def _with_trees(block: Block, rounds: list[list[Tree]], missing: int) -> Block:
+    margins = block.margins
+    for trees in rounds:
+        margins = margins + np.stack([t.value[_leaf_of(t, block.bins, missing)] for t in trees])
     return Block(block.draws, block.labels, block.held_out, block.bins, margins)
 
 
@@ -435,12 +437,11 @@ class Training:
     def _progress(self):
         return self.spark.read.parquet(f"{self.path}/progress").orderBy(F.col("round").desc()).first()
 
-    def forests(self, rounds: int | None = None) -> list[Forest]:
-        """The saved trees of every model, up to ``rounds``."""
-        last = self._progress()["round"]
-        saved = sorted(r["round"] for r in self.spark.read.parquet(f"{self.path}/progress").select("round").collect())
-        parts = [[load_forest(self.spark, f"{self.path}/trees_{r}", len(self.features), m) for r in saved if r] for m in range(self.models)]
-        return [concatenate(p, len(self.features)).prefix(min(rounds or last, last)) for p in parts]
+    def forest(self, rounds: int | None = None, model: int = 0) -> Forest:
+        """The saved trees of one model, up to ``rounds``."""
+        saved = [r["round"] for r in self.spark.read.parquet(f"{self.path}/progress").select("round").collect()]
+        parts = [f"{self.path}/trees_{r}" for r in saved if r]
+        return load_forest(self.spark, parts, len(self.features), model).prefix(rounds or max(saved))
 
     def run(self, early_stopping: bool = True, break_after: int | None = None) -> BoostResult | None:
         """Fit rounds until the stopping rule ends the training, and return the model.
@@ -456,7 +457,7 @@ class Training:
                 done if done >= p.max_rounds else None, p.max_rounds)
             if stop is not None:
                 kept = max(best, 1)
-                return BoostResult(self.forests(kept)[0], [t for t in trace if t[0] <= stop], stop, kept)
+                return BoostResult(self.forest(kept), [t for t in trace if t[0] <= stop], stop, kept)
             if break_after is not None and done >= break_after:
                 return None
             self._fit_more(now, min(p.max_rounds, done + p.rounds_per_save), trace, early_stopping)
@@ -479,25 +480,24 @@ class Training:
         done, edges = now["round"], [np.array(e) for e in now["edges"]]
         weights = [tuple(w) for w in now["weights"]]
         saved = self.spark.read.parquet(f"{self.path}/rows_{done}")
-        state = saved.rdd.map(block_of).persist(StorageLevel.MEMORY_AND_DISK)
-        held = [state]
+        base = saved.rdd.map(block_of).persist(StorageLevel.MEMORY_AND_DISK)
+        state, earlier = base, None
         binned, trees = [], []
         for r in range(done + 1, until + 1):
             grown = grow_trees(state, self.preset, r, len(self.features), weights, now["unit"])
-            # The pass above has stored the present scores; the earlier ones are not needed any more.
-            while len(held) > 1:
-                held.pop(0).unpersist()
+            if earlier is not None:
+                earlier.unpersist()
             binned.append([t.tree() for t in grown])
             trees.append([t.tree(edges) for t in grown])
-            state = state.map(partial(_with_trees, trees=binned[-1], missing=self.missing)).persist(
-                StorageLevel.MEMORY_AND_DISK)
-            held.append(state)
+            # Scores are derived from the saved ones, so a lost block costs one pass over the newest trees.
+            earlier, state = (state if state is not base else None), base.map(
+                partial(_with_trees, rounds=list(binned), missing=self.missing)).persist(StorageLevel.MEMORY_AND_DISK)
         self.spark.createDataFrame(state.map(Block.to_row), BLOCK_SCHEMA).write.parquet(f"{self.path}/rows_{until}")
-        for rdd in held:
-            rdd.unpersist()
+        for rdd in (earlier, state, base):
+            if rdd is not None:
+                rdd.unpersist()
         save_forest(self.spark, [Forest([t[m] for t in trees], np.ones(len(trees)), len(self.features))
-                                 for m in range(self.models)],
-                    f"{self.path}/trees_{until}")
+                                 for m in range(self.models)], f"{self.path}/trees_{until}", first=done)
         if early_stopping:
             staged = saved.mapInPandas(partial(_staged_scores, trees=[b[0] for b in binned], first=done + 1,
                                                missing=self.missing), "round int, label int, score double")

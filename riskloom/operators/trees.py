@@ -72,31 +72,28 @@ class Forest:
         return Forest(self.trees[:rounds], self.weights[:rounds], self.n_features)
 
 
-def save_forest(spark: SparkSession, forests: Sequence[Forest], path: str) -> None:
-    """Write the nodes of one or several ensembles as one Parquet table (a new folder)."""
+def save_forest(spark: SparkSession, forests: Sequence[Forest], path: str, first: int = 0) -> None:
+    """Write the nodes of one or several ensembles as one Parquet table (a new folder).
+
+    ``first`` is the number of the first tree, where an ensemble is written in parts.
+    """
     parts = [pd.DataFrame({
-        "model": m, "tree": t, "node": np.arange(len(tree.feature)), "feature": tree.feature,
+        "model": m, "tree": first + t, "node": np.arange(len(tree.feature)), "feature": tree.feature,
         "threshold": tree.threshold, "left": tree.left, "right": tree.right, "value": w * tree.value,
         "cover": tree.cover, "gain": tree.gain, "missing_left": tree.missing_left})
         for m, forest in enumerate(forests) for t, (tree, w) in enumerate(zip(forest.trees, forest.weights))]
     spark.createDataFrame(pd.concat(parts), NODE_SCHEMA).coalesce(1).write.parquet(path)
 
 
-def load_forest(spark: SparkSession, path: str, n_features: int, model: int = 0) -> Forest:
-    """Read one ensemble written by ``save_forest``."""
-    nodes = spark.read.parquet(path).where(F.col("model") == model).toPandas().sort_values(["tree", "node"])
+def load_forest(spark: SparkSession, paths: str | list[str], n_features: int, model: int = 0) -> Forest:
+    """Read one ensemble written by ``save_forest``, in one or several parts."""
+    nodes = spark.read.parquet(*([paths] if isinstance(paths, str) else paths)).where(F.col("model") == model).toPandas().sort_values(["tree", "node"])
     trees = [Tree(*[t[c].to_numpy(np.int64 if c in ("feature", "left", "right") else float) for c in
                     ("feature", "threshold", "left", "right", "value", "cover", "gain")], t["missing_left"].to_numpy(bool))
              for _, t in nodes.groupby("tree")]
     return Forest(trees, np.ones(len(trees)), n_features)
 
 
-def concatenate(parts: Sequence[Forest], n_features: int) -> Forest:
-    """One ensemble of the trees of several, in their order."""
-    trees = [t for p in parts for t in p.trees]
-    return Forest(trees, np.concatenate([np.empty(0), *[p.weights for p in parts]]), n_features)
-
-
 def tree_predict(tree: Tree, X: np.ndarray) -> np.ndarray:
     """Leaf value reached by each row of X."""
     node = np.zeros(X.shape[0], dtype=np.int64)

@@ -11,6 +11,7 @@ which cuts lineage and survives the loss of executors.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -389,7 +390,7 @@ def cross_validate_boosted(spark: SparkSession, data_dir: str, k: int = 5) -> Da
         prep = M.Prep(feats, cats, nums, vocab)
         M.encode(P.stratified_folds(gold, k=k), prep, keep=(KEY, LABEL, "fold")).write.parquet(f"{path}/encoded")
         folds = spark.read.parquet(f"{path}/encoded").withColumnRenamed("fold", "held_out")
-        training = Training(spark, f"{path}/training", prep.features, M.XGB_PRESET, models=k)
+        training = Training(spark, f"{path}/training", prep.features, replace(M.XGB_PRESET, rounds_per_save=50), models=k)
         training.prepare(folds, KEY, LABEL)
         training.run(early_stopping=False)
         ev.roc_auc(training.held_out_scores(), "fold").write.parquet(f"{path}/per_fold")

@@ -136,5 +136,5 @@ def test_folds_grow_side_by_side_as_they_would_alone(spark, people, scratch):
     together.run(early_stopping=False)
     assert {r.fold: r.roc_auc > 0.7 for r in ev.roc_auc(together.held_out_scores(), "fold").collect()} == {
         0: True, 1: True, 2: True}
-    trees = [f.trees[0] for f in together.forests()]
+    trees = [together.forest(1, model).trees[0] for model in (0, 1)]
     assert not np.array_equal(trees[0].cover, trees[1].cover)
