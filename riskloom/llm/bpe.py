@@ -26,7 +26,8 @@ from riskloom.session import ensure_package_on_executors
 ROLL_BYTES = 8
 CHUNK_BLANKS = 64
 CACHED_CHUNKS = 20_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
+LEARNED_WORDS = 4_096  # encoded in one go, which bounds the tokenizer's own memory
 MARK = b"\x01"
 BLANKS = bytes.maketrans(b"\t\n\r", b"   ")
 
@@ -70,10 +71,11 @@ class ChunkCoder:
         return np.array(found[0].ids, "<u4").tobytes()
 
     def learn(self, words: list[bytes]) -> None:
-        """Encode new words in one text, with a mark between them, and keep each one's ids."""
+        """Encode new words in long texts, with a mark between them, and keep each one's ids."""
         self.words.update((w, self.whole(w)) for w in words if MARK in w)
-        words = [w for w in words if MARK not in w]
-        if words:
+        plain = [w for w in words if MARK not in w]
+        for first in range(0, len(plain), LEARNED_WORDS):
+            words = plain[first:first + LEARNED_WORDS]
             ids = self.whole((b" " + MARK + b" ").join(words))
             ends = 4 * np.flatnonzero(np.frombuffer(ids, "<u4") == self.mark_id)
             starts = [0, *(ends + 4).tolist()]

@@ -27,7 +27,7 @@ TABLE_PARTS = {"tr", "td", "th", "thead", "tbody", "tfoot"}
 CELL = {"td", "th"}
 ROW_GROUP = {"thead", "tbody", "tfoot"}
 ENDS = {
-    "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+    "li": ({"li"}, {"ul", "ol"} | CELL), "dt": ({"dt", "dd"}, {"dl"} | CELL), "dd": ({"dt", "dd"}, {"dl"} | CELL),
     "td": (CELL, {"table"}), "th": (CELL, {"table"}), "tr": (CELL | {"tr"}, {"table"}),
     **{tag: (CELL | {"tr"} | ROW_GROUP, {"table"}) for tag in ROW_GROUP},
     "body": ({"head"}, set()), "option": ({"option"}, {"select", "datalist"}),
@@ -44,7 +44,7 @@ class Element:
 
     __slots__ = ("tag", "shown", "parts", "number", "span")
 
-    def __init__(self, tag: str, shown: bool, number: int | None = None, span: int = 1):
+    def __init__(self, tag: str, shown: bool, number: int | None = None, span: tuple[int, int] = (1, 1)):
         self.tag, self.shown, self.parts, self.number, self.span = tag, shown, [], number, span
 
 
@@ -82,8 +82,33 @@ def laid_out(parts: list) -> list[str]:
     return lines
 
 
-def aligned(rows: list[list[tuple[list[str], int]]]) -> list[str]:
-    """Lines of a table whose cells (lines, columns spanned) start at common positions."""
+def whole_number(text: str | None, least: int, most: int) -> int:
+    """An attribute's value from ``least`` to ``most``; 1 where it is missing or no such number."""
+    digits = (text or "").strip()
+    return max(least, min(int(digits), most)) if digits.isascii() and digits.isdigit() and len(digits) < 10 else 1
+
+
+def placed(rows: list[list[tuple[list[str], tuple[int, int]]]]) -> list[list[tuple[list[str], int]]]:
+    """Cells (lines, columns spanned) of each row, with blanks where a cell of an earlier row reaches down."""
+    out, filled = [], {}
+    for row in rows:
+        cells, at, fresh = [], 0, {}
+        for lines, (columns, down) in row:
+            while at in filled:
+                cells.append(([], 1))
+                at += 1
+            cells.append((lines, columns))
+            if down > 1:
+                fresh.update(dict.fromkeys(range(at, at + columns), down))
+            at += columns
+        filled = {column: left - 1 for column, left in (filled | fresh).items() if left > 1}
+        out.append(cells)
+    return out
+
+
+def aligned(cells: list[list[tuple[list[str], tuple[int, int]]]]) -> list[str]:
+    """Lines of a table whose cells (lines, columns and rows spanned) start at common positions."""
+    rows = placed(cells)
     widths: dict[int, int] = {}
     for row in rows:
         at = 0
@@ -138,10 +163,17 @@ class Renderer(HTMLParser):
             return
         number = None
         if tag == "ol":
-            number = int(given["start"]) if (given.get("start") or "").isascii() and (given.get("start") or "").isdigit() else 1
+            number = whole_number(given.get("start"), 0, 10**9)
         self.depth_of[tag] += 1
-        span = given.get("colspan") or ""
-        self.open.append(Element(tag, shown, number, max(1, min(int(span), 1000)) if span.isascii() and span.isdigit() and len(span) < 9 else 1))
+        span = whole_number(given.get("colspan"), 1, 1000), whole_number(given.get("rowspan"), 1, 65_534)
+        self.open.append(Element(tag, shown, number, span))
+
+    def parse_marked_section(self, i, report=1):
+        """Sections of an unknown kind, such as ``<![foo bar]>``, count as comments."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)

@@ -39,17 +39,18 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     the host or a parent domain that was valid at ``fetched_at``; they are null
     when there is none, when the URL has no host or when the time is null.
     Every capture gives one row, repeated ones too; empty tables are fine and
-    other columns are ignored. Captures meet the list by an equality of domains,
+    other columns are ignored. A verdict depends on host and time alone, so it is
+    found once for both. They meet the list by an equality of domains,
     so a popular host is spread by adaptive execution, and a capture has only as
     many candidates as its host has labels.
     """
     labels = F.split("host", r"\.")
-    rows = captures.select(
-        F.monotonically_increasing_id().alias("row"), "page_id", "url", "fetched_at", host_of(F.col("url")).alias("host"))
+    rows = captures.select("page_id", "url", "fetched_at", host_of(F.col("url")).alias("host"))
     parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    asked = rows.where("host IS NOT NULL AND fetched_at IS NOT NULL").select("row", "fetched_at", F.explode(parents).alias("domain"))
+    asked = rows.where("host IS NOT NULL AND fetched_at IS NOT NULL").select("host", "fetched_at").distinct().select(
+        "*", F.explode(parents).alias("domain"))
     valid = validity_intervals(entries)
-    found = asked.join(valid, "domain").where("since <= fetched_at AND (until IS NULL OR fetched_at < until)").groupBy("row").agg(
-        F.max_by(F.struct("domain", "verdict", "since"), F.length("domain")).alias("entry"))
-    return rows.join(found, "row", "left").select(
+    found = asked.join(valid, "domain").where("since <= fetched_at AND (until IS NULL OR fetched_at < until)").groupBy(
+        "host", "fetched_at").agg(F.max_by(F.struct("domain", "verdict", "since"), F.length("domain")).alias("entry"))
+    return rows.join(found, ["host", "fetched_at"], "left").select(
         "page_id", "url", "fetched_at", "host", "entry.domain", "entry.verdict", "entry.since")

@@ -43,6 +43,8 @@ def slices(batch: pa.RecordBatch, column: str, most: int = BATCH_BYTES) -> Itera
         run += size
     if start < len(sizes):
         yield batch.slice(start)
+    # Workers live on between stages; what Arrow holds in reserve would add to the next one's memory.
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass

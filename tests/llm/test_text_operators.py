@@ -171,3 +171,20 @@ def test_html_keeps_all_table_text():
     assert visible_text("<table><tr><div>x</div><td>a</td></tr></table>") == "x\na"
     assert visible_text("<table><tr><table><tr><td>in</td></tr></table><td>a</td></tr></table>").split() == ["in", "a"]
     assert visible_text("<table><b><td>a</td></b></table><pre><td>c</td></pre>").split() == ["a", "c"]
+
+
+def test_html_survives_odd_markup():
+    assert visible_text("a<![foo bar]>b") == "ab"
+    assert visible_text(f"<ol start={'9' * 5000}><li>a</ol>") == "1. a"
+    rnd = random.Random(8)
+    pieces = ["<", ">", "<!", "<![", "]]>", "</", "<td rowspan=3>", "<tr>", "<table>", "<li>", "<ol start=-1>", "x", " ", "<p",
+              "</table>", "<!--", "-->", "&#", "&amp", "<![CDATA[", "<?", '"', "<ul>", "</li>", "<td colspan=99999999999>"]
+    for _ in range(3000):
+        assert isinstance(visible_text("".join(rnd.choice(pieces) for _ in range(rnd.randrange(40)))), str)
+
+
+def test_html_cells_that_span_rows_keep_the_columns():
+    page = "<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>"
+    assert visible_text(page).split("\n") == ["a  b", "   c", "d  e"]
+    nested = "<ul><li><table><tr><td>a<li>b</li><td>c</table></ul>"
+    assert visible_text(nested).split("\n")[0].split() == ["-", "a", "c"]
