@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from riskloom.llm.tables import with_computed
 from riskloom.session import ensure_package_on_executors
 
 BLANK = "[\\x20\\x09-\\x0D]+"
@@ -179,7 +180,7 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
     ensure_package_on_executors(docs.sparkSession)
     rows = docs.select("doc_id", "text", F.concat_ws(
         ":", F.col("doc_id").cast("string"), F.hex(F.xxhash64("text")), F.length("text")).alias("_key"))
-    coded = rows.select("_key", F.transform(words("text"), lambda w: F.xxhash64(w)).alias("codes")) \
+    coded = with_computed(rows, "codes", F.transform(words("text"), lambda w: F.xxhash64(w))) \
         .where(F.size("codes") >= SHORTEST).withColumn("n", F.size("codes"))
     tiles = coded.select("_key", "codes", "n", F.explode(F.expr(TILES)).alias("tile")).select(
         "_key", "tile.*", F.slice("codes", F.col("tile.start") + 1, F.when(F.col("n") <= TILE_WORDS, F.col("n")).otherwise(
