@@ -93,18 +93,22 @@ def shap_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.shap_waterfall(_test_shap(spark, data_dir), top_n=10)
 
 
-def approval_threshold(spark: SparkSession, data_dir: str, model: str = EXPLAINED_MODEL) -> tuple[float, bool]:
-    """The most lenient threshold of ``model`` that meets the business targets on validation scores.
+def most_lenient_threshold(scores: DataFrame) -> tuple[float, bool]:
+    """The most lenient threshold that meets the business targets on labelled scores of one model.
 
     When none meets them, the threshold is 0.5 and the second value is false.
     """
-    run = ensure_training_run(spark, data_dir)
-    scores = spark.read.parquet(f"{run}/validation_scores").where(F.col("model") == model)
-    chosen = ev.select_threshold(ev.kpi_sweep(scores, by="model", label=LABEL), by="model") \
+    chosen = ev.select_threshold(ev.kpi_sweep(scores.withColumn("model", F.lit("")), by="model", label=LABEL), by="model") \
         .where(F.col("policy") == "approval").first()
     return (float(chosen["threshold"]), True) if chosen else (0.5, False)
 
 
+def approval_threshold(spark: SparkSession, data_dir: str, model: str = EXPLAINED_MODEL) -> tuple[float, bool]:
+    """``most_lenient_threshold`` on the validation scores of a trained model."""
+    run = ensure_training_run(spark, data_dir)
+    return most_lenient_threshold(spark.read.parquet(f"{run}/validation_scores").where(F.col("model") == model))
+
+
 def reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reasons, as sentences, for each declined test applicant's top three risk-raising features.
 

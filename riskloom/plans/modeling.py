@@ -137,12 +137,7 @@ def train_and_save(spark: SparkSession, data_dir: str, path: str, exclude=()) ->
     encoded = spark.read.parquet(f"{path}/encoded")
     train, val = encoded.where(F.col("part") == "train"), encoded.where(F.col("part") == "validation")
     prep = M.fit_fill_and_scale(train, prep0)
-    fits = M.fit_in_parallel({
-        "lr": lambda: M.fit_logistic(train, prep),
-        "rf": lambda: M.fit_forest(train, prep),
-        "xgb": lambda: M.fit_boosted(train, val, prep, M.XGB_PRESET, f"{path}/training/xgb"),
-        "lgb": lambda: M.fit_boosted(train, val, prep, M.LGB_PRESET, f"{path}/training/lgb"),
-    })
+    fits = fit_models(train, train, val, prep, f"{path}/training")
     models = {"lr": fits["lr"], "rf": fits["rf"], "xgb": fits["xgb"].model, "lgb": fits["lgb"].model}
     scored = M.score_encoded(models, prep, val, keep=(KEY, LABEL))
     long = scored.unpivot([KEY, LABEL], [f"TARGET_{m}" for m in models], "model", "score").select(
@@ -176,6 +171,20 @@ def train_and_save(spark: SparkSession, data_dir: str, path: str, exclude=()) ->
     spark.createDataFrame(record, RUN_METADATA_SCHEMA).coalesce(1).write.json(f"{path}/bundle/run_metadata")
 
 
+def fit_models(rows: DataFrame, boosted_rows: DataFrame, stopping_rows: DataFrame, prep: M.Prep, path: str) -> dict:
+    """The four fits: linear model and forest on ``rows``, the boosted models on ``boosted_rows``.
+
+    ``stopping_rows`` choose the round that a boosted model keeps; their
+    progress is saved under ``path``.
+    """
+    return M.fit_in_parallel({
+        "lr": lambda: M.fit_logistic(rows, prep),
+        "rf": lambda: M.fit_forest(rows, prep),
+        "xgb": lambda: M.fit_boosted(boosted_rows, stopping_rows, prep, M.XGB_PRESET, f"{path}/xgb"),
+        "lgb": lambda: M.fit_boosted(boosted_rows, stopping_rows, prep, M.LGB_PRESET, f"{path}/lgb"),
+    })
+
+
 def model_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and compare the four classifiers; validation ROC-AUC and average precision per model."""
     return spark.read.parquet(f"{ensure_training_run(spark, data_dir)}/metrics")
