@@ -302,7 +302,8 @@ def segment_decision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approval and default rate among the approved per segment, at each trained model's threshold.
 
     Each model is cut at its most lenient threshold that meets the business
-    targets on validation applicants (0.5 when none does); segments are the
+    targets on validation applicants (0.5 when none does, and ``meets_targets``
+    is false); segments are the
     debt-to-income bands and credit-history bands of Gold. Shows which groups
     of applicants a policy declines.
     """
@@ -310,14 +311,14 @@ def segment_decision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = validation_threshold_choice(spark, data_dir).where(F.col("policy") == "approval") \
         .select("model", "threshold")
     # One threshold per model (four rows): a bounded broadcast.
-    cut = scores.join(F.broadcast(chosen), "model", "left").withColumn(
-        "threshold", F.coalesce("threshold", F.lit(0.5)))
+    cut = scores.join(F.broadcast(chosen), "model", "left").withColumns(
+        {"meets_targets": F.col("threshold").isNotNull(), "threshold": F.coalesce("threshold", F.lit(0.5))})
     bands = stored_gold(spark, data_dir)[0].select(KEY, "dti_risk_bin", "credit_age_bin")
-    long = cut.join(bands, KEY).unpivot(["model", KEY, LABEL, "score", "threshold"],
+    long = cut.join(bands, KEY).unpivot(["model", KEY, LABEL, "score", "threshold", "meets_targets"],
                                         ["dti_risk_bin", "credit_age_bin"], "segment", "band")
     approved = F.col("score") < F.col("threshold")
     return (long.groupBy("model", "segment", "band")
-            .agg(F.first("threshold").alias("threshold"), F.count(F.lit(1)).alias("applicants"),
+            .agg(F.first("threshold").alias("threshold"), F.first("meets_targets").alias("meets_targets"), F.count(F.lit(1)).alias("applicants"),
                  F.avg(approved.cast("double")).alias("approval_rate"),
                  F.try_divide(F.count_if(approved & (F.col(LABEL) == 1)).cast("double"),
                               F.count_if(approved).cast("double")).alias("default_rate")))
