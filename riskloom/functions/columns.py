@@ -65,9 +65,8 @@ def row_spread(cols: Sequence[str], divide_by_count: bool = False) -> Column:
     """
     mean = row_mean(cols)
     count = row_count_present(cols)
-    squares = F.lit(0.0)
-    for c in cols:
-        squares = squares + F.pow(F.coalesce(F.col(c).cast("double"), mean) - mean, 2)
+    present = F.filter(F.array(*[F.col(c).cast("double") for c in cols]), lambda x: x.isNotNull())
+    squares = F.aggregate(present, F.lit(0.0), lambda total, x: total + F.pow(x - mean, 2))
     divisor = count.cast("double") if divide_by_count else F.lit(float(len(cols)))
     return F.when(count >= 2, F.sqrt(squares / divisor))
 
