@@ -1,10 +1,12 @@
 """Score text quality by the labels of the nearest known documents in a latent-semantic space.
 
-A text becomes counts of neighbouring character classes and of words that
-repeat the word before them. Weighted by rarity and projected on the leading
-singular directions of a labelled sample, it is compared with every labelled
-vector by exact cosine, block by block; the nearest ones vote, weighted by
-similarity. The labelled vectors are broadcast; ``LABELLED`` bounds their number.
+A text becomes counts of its words, of neighbouring character classes and of
+words that repeat the word before them. Words are hashed into ``BUCKETS`` terms;
+scripts that may write without blanks also count their runs of letters there.
+Weighted by rarity and projected on the leading singular directions of a labelled
+sample, it is compared with every labelled vector by exact cosine, block by
+block; the nearest ones vote, weighted by similarity. The labelled vectors are
+broadcast; ``LABELLED`` bounds their number.
 """
 
 from __future__ import annotations
@@ -19,11 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.llm.tables import read_table
-from riskloom.llm.words import slices, text_bytes, words_of
+from riskloom.llm.words import mixed, slices, text_bytes, words_of
 from riskloom.session import ensure_package_on_executors
 
 LABELLED = 4096
-DIRECTIONS = 32
+DIRECTIONS = 64
 NEIGHBOURS = 9
 ACCEPTED = 0.7
 
@@ -32,11 +34,15 @@ CLASSES = 25
 CLASS_OF = np.array([
     16 if b == 10 else 15 if b <= 32 else 14 if b >= 128 else 13 if chr(b).isdigit() else 12 if chr(b).isupper()
     else b % 12 if chr(b).islower() else 17 + b % 8 for b in range(256)])
-TERMS = CLASSES * CLASSES + CLASSES
+FORMS = CLASSES * CLASSES + CLASSES  # terms for how a text is written
+BUCKETS = 1024  # terms for its words
+TERMS = FORMS + BUCKETS
+LETTER_RUN = 6  # bytes: two letters of most East Asian scripts, three Cyrillic or Greek ones
+ROWS_AT_ONCE = 512
 
 
 def term_counts(column: pa.Array) -> np.ndarray:
-    """Counts per text of each pair of neighbouring character classes and of repeated words by first letter."""
+    """Counts per text of each pair of neighbouring character classes, repeated words by first letter, and hashed words."""
     data, offsets = text_bytes(column)
     n = len(column)
     if not len(data):
@@ -49,13 +55,26 @@ def term_counts(column: pa.Array) -> np.ndarray:
     of = words.text_of()
     again = np.flatnonzero((words.hashes[1:] == words.hashes[:-1]) & (of[1:] == of[:-1])) + 1
     repeats = of[again] * TERMS + CLASSES * CLASSES + kinds[words.starts[again]]
-    return np.bincount(np.concatenate([pairs, repeats]), minlength=n * TERMS).reshape(n, TERMS).astype(np.float32)
+    worded = of * TERMS + FORMS + (words.hashes % np.uint64(BUCKETS)).astype(np.int64)
+    run = np.flatnonzero(data[:max(0, len(data) - LETTER_RUN + 1)] >= 0xC0)  # first bytes of letters beyond ASCII
+    run = run[text[run] == text[run + LETTER_RUN - 1]]
+    letters = np.zeros(len(run), np.uint64)
+    for i in range(LETTER_RUN):
+        letters = letters << np.uint64(8) | data[run + i]
+    lettered = text[run] * TERMS + FORMS + (mixed(letters) % np.uint64(BUCKETS)).astype(np.int64)
+    return np.bincount(np.concatenate([pairs, repeats, worded, lettered]), minlength=n * TERMS).reshape(n, TERMS).astype(np.float32)
 
 
 def scaled(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
+def weighted(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    """Term weights of texts; the forms and the words of a text count alike, however many there are."""
+    values = np.log1p(counts) * rarity
+    return np.concatenate([scaled(values[:, :FORMS]), scaled(values[:, FORMS:])], 1)
+
+
 @dataclass
 class QualityModel:
     """Term weights, latent directions, and the labelled vectors with their labels."""
@@ -66,18 +85,18 @@ class QualityModel:
     labels: np.ndarray
 
     def embed(self, counts: np.ndarray) -> np.ndarray:
-        return scaled(scaled(np.log1p(counts) * self.rarity) @ self.directions)
+        return scaled(weighted(counts, self.rarity) @ self.directions)
 
-    def score(self, counts: np.ndarray) -> np.ndarray:
+    def score(self, texts: pa.Array) -> np.ndarray:
         """Share of good labels among the nearest vectors, weighted by cosine; without any, the overall share."""
         k = min(NEIGHBOURS, len(self.labels))
-        scores = np.empty(len(counts))
-        for start in range(0, len(counts), 512):
-            cosines = self.embed(counts[start:start + 512]) @ self.vectors.T
+        scores = np.empty(len(texts))
+        for start in range(0, len(texts), ROWS_AT_ONCE):
+            cosines = self.embed(term_counts(texts.slice(start, ROWS_AT_ONCE))) @ self.vectors.T
             near = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
             weights = np.maximum(np.take_along_axis(cosines, near, 1), 0)
             votes = (weights * self.labels[near]).sum(1) + 1e-6 * self.labels.mean()
-            scores[start:start + 512] = votes / (weights.sum(1) + 1e-6)
+            scores[start:start + ROWS_AT_ONCE] = votes / (weights.sum(1) + 1e-6)
         return np.clip(scores, 0, 1)
 
 
@@ -94,7 +113,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) ->
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                rows = [r.tobytes() for r in term_counts(part.column("text")).astype(np.uint32)]
+                texts = part.column("text")
+                rows = [r.tobytes() for k in range(0, len(texts), ROWS_AT_ONCE) for r in term_counts(texts.slice(k, ROWS_AT_ONCE)).astype(np.uint32)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("quality").cast(pa.float64()), pa.array(rows, pa.binary())],
                     ["doc_id", "quality", "counts"])
@@ -106,8 +126,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED) ->
         return None
     counts = np.frombuffer(b"".join(found.column("counts").to_pylist()), np.uint32).reshape(-1, TERMS).astype(np.float32)
     rarity = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 1).astype(np.float32)
-    _, _, directions = np.linalg.svd(scaled(np.log1p(counts) * rarity), full_matrices=False)
-    model = QualityModel(rarity, directions[:DIRECTIONS].T.copy(), np.zeros(0), found.column("quality").to_numpy())
+    values = weighted(counts, rarity)
+    _, directions = np.linalg.eigh(values.T @ values)  # the right singular vectors of the values, the leading ones last
+    model = QualityModel(rarity, directions[:, -DIRECTIONS:].copy(), np.zeros(0), found.column("quality").to_numpy())
     model.vectors = model.embed(counts)
     return model
 
@@ -127,7 +148,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                scores = pa.array(shared.value.score(term_counts(part.column("text"))), pa.float64())
+                scores = pa.array(shared.value.score(part.column("text")), pa.float64())
                 yield pa.RecordBatch.from_arrays([*part.columns, scores], [*part.schema.names, "quality_score"])
 
     schema = T.StructType([*docs.schema.fields, T.StructField("quality_score", T.DoubleType())])
