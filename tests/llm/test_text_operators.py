@@ -110,6 +110,19 @@ def test_numbers_that_fail_their_check_stay(spark):
     assert got[201] == "paid <card> <card> twice"
 
 
+def test_loose_finds_need_evidence(spark):
+    # Made-up contacts and numbers; the first sixty rows are there to learn from.
+    rows = [(i, f"call +1 555-123-{4000 + i} or write to user{i}@example.com") for i in range(60)]
+    rows += [(100 + i, f"order 41111111111111{i} came") for i in range(20, 29)]
+    clean = ["part no. 123-456-7890 is out of stock", "meet me (at) home.now", "call about part no. 123-456-7890"]
+    private = {"call 555-123-4567 or 555-123-4568 today": "call <phone> or <phone> today",
+               "my phone number is (555) 123-4567": "my phone number is <phone>",
+               "jane.doe (at) example (dot) com": "<email>", "mail jane.doe (at) example.com": "mail <email>"}
+    rows += [(200 + i, text) for i, text in enumerate([*clean, *private])]
+    got = {r.doc_id: r.text for r in redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[200 + i] for i in range(len(clean) + len(private))] == [*clean, *private.values()]
+
+
 def test_redaction_replaces_spans_only(spark, odd_documents):
     docs = spark.createDataFrame([(1, "mail x@y.com😀 or 12.3.4.5.", 7), (2, None, 8), (3, "clean", 9)], "doc_id long, text string, kind int")
     got = {r.doc_id: (r.text, r.kind) for r in redact(docs).collect()}
