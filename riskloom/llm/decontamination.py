@@ -7,7 +7,9 @@ is then a locality-sensitive hash for edit distance; it is repeated ``TABLES``
 times, and every window that agrees with an item is verified by exact edit
 distance. Windows have the size of the item. Windows that share too few runs of
 ``GRAM`` words with the items to be within the allowed edits are passed over
-before the walk: each edit breaks at most ``GRAM`` of an item's runs.
+before the walk: each edit breaks at most ``GRAM`` of an item's runs. Items are
+searched in classes of similar length, so a long one does not widen the windows
+and the edit tables of the short ones.
 """
 
 from __future__ import annotations
@@ -27,8 +29,8 @@ from riskloom.session import ensure_package_on_executors
 EDITS = 0.2  # of an item's words
 WALKS, TABLES_PER_WALK, SAMPLED = 6, 6, 2
 GRAM = 3
-ITEMS_AT_ONCE = 5_000
-WINDOWS_AT_ONCE = 20_000
+BLOCK_BYTES = 2 << 20  # of item texts that are broadcast together
+WORDS_AT_ONCE = 1 << 20  # in the windows compared together
 
 
 def walk(windows: np.ndarray, number: int) -> np.ndarray:
@@ -64,20 +66,25 @@ def table_keys(windows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.array(keys)
 
 
-def edit_distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Levenshtein distance of each row of ``a`` to the same row of ``b``, in words."""
-    width = np.arange(b.shape[1] + 1)
-    last = np.tile(width, (len(a), 1))
+def edit_distance(a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
+    """Levenshtein distance in words of each row of ``a`` to the same row of ``b``, both of one width.
+
+    Exact up to ``most``, else some larger number: only places at most ``most``
+    words apart are compared.
+    """
+    shift = np.arange(2 * most + 1, dtype=np.int32)
+    near = np.pad(b, ((0, 0), (most, most)))
+    last = np.tile(np.where(shift >= most, shift - most, np.int32(1 << 20)), (len(a), 1)).astype(np.int32)
     for i in range(a.shape[1]):
-        row = last + 1
-        np.minimum(row[:, 1:], last[:, :-1] + (b != a[:, i:i + 1]), out=row[:, 1:])
-        last = np.minimum.accumulate(row - width, axis=1) + width
-    return last[:, -1]
+        row = last + (near[:, i:i + len(shift)] != a[:, i:i + 1])
+        np.minimum(row[:, :-1], last[:, 1:] + 1, out=row[:, :-1])
+        last = np.minimum.accumulate(row - shift, axis=1) + shift
+    return last[:, most]
 
 
 @dataclass
 class Items:
-    """Benchmark items as rows of word hashes filled up with 0, and what finds them.
+    """Benchmark items of similar length as rows of word hashes filled up with 0, and what finds them.
 
     ``keys`` holds their sorted keys per table and ``order`` the items in that
     order. ``grams`` holds, for runs of 1 and of ``GRAM`` words, their sorted
@@ -92,22 +99,29 @@ class Items:
     grams: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
-def prepared(items: pa.Table) -> Items:
-    """Items (item_id, text) made ready for the search; those without words are left out."""
-    words = words_of(items.column("text").combine_chunks(), FOLDED)
-    sizes = np.diff(words.first)
-    held = sizes > 0
-    matrix = rows_from(words, words.first[:-1][held], sizes[held], int(sizes.max(initial=1)))
-    keys = table_keys(matrix, sizes[held])
-    _, nth_size = np.unique(sizes[held], return_inverse=True)
-    grams = {}
-    for gram in (1, GRAM):
-        runs = runs_of(words.hashes, gram)
-        known, nth = np.unique(runs, return_inverse=True)
-        in_size = np.zeros((nth_size.max(initial=0) + 1, len(known)), bool)
-        in_size[np.repeat(nth_size, sizes[held])[:len(runs)], nth] = True
-        grams[gram] = known, in_size
-    return Items(items.column("item_id").to_numpy()[held], sizes[held], matrix, np.sort(keys, 1), np.argsort(keys, 1), grams)
+def prepared(items: pa.Table) -> list[Items]:
+    """Items (item_id, text) made ready for the search, by length class; those without words are left out.
+
+    The longest item of a class has less than twice the words of the shortest.
+    """
+    classes = []
+    length = np.diff(words_of(items.column("text").combine_chunks(), FOLDED).first)
+    for level in np.unique(np.frexp(length[length > 0])[1]):
+        chosen = items.filter(pa.array((length > 0) & (np.frexp(length)[1] == level)))
+        words = words_of(chosen.column("text").combine_chunks(), FOLDED)
+        sizes = np.diff(words.first)
+        matrix = rows_from(words, words.first[:-1], sizes, int(sizes.max()))
+        keys = table_keys(matrix, sizes)
+        _, nth_size = np.unique(sizes, return_inverse=True)
+        grams = {}
+        for gram in (1, GRAM):
+            runs = runs_of(words.hashes, gram)
+            known, nth = np.unique(runs, return_inverse=True)
+            in_size = np.zeros((nth_size.max() + 1, len(known)), bool)
+            in_size[np.repeat(nth_size, sizes)[:len(runs)], nth] = True
+            grams[gram] = known, in_size
+        classes.append(Items(chosen.column("item_id").to_numpy(), sizes, matrix, np.sort(keys, 1), np.argsort(keys, 1), grams))
+    return classes
 
 
 def known_runs(words: Words, gram: int, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -148,34 +162,46 @@ def matches(windows: np.ndarray, sizes: np.ndarray, items: Items) -> tuple[np.nd
         nth = np.arange(len(window)) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
         pairs.append(window * len(order) + order[low[window] + nth])
     window, item = np.divmod(np.unique(np.concatenate(pairs)), len(items.ids))
-    edits = edit_distance(windows[window], items.words[item])
+    most = int(EDITS * items.sizes.max())
+    at_once = max(1, WORDS_AT_ONCE // (2 * most + 1))
+    edits = np.concatenate([np.zeros(0, np.int32), *(
+        edit_distance(windows[window[k:k + at_once]], items.words[item[k:k + at_once]], most) for k in range(0, len(window), at_once))])
     good = edits <= (EDITS * items.sizes[item]).astype(np.int64)
     return window[good], item[good], edits[good]
 
 
-def find_items(batch: pa.RecordBatch, items: Items) -> np.ndarray:
-    """Finds in a batch of texts, as columns: row, item id, first word, words, edits; the best per row and item."""
-    found, waiting, base = [np.zeros((5, 0), np.int64)], [], 0
+def windows_for(words: Words, items: Items, base: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Likely windows in parts of bounded size: text number from ``base`` on, first word in it, size, word hashes."""
+    width = items.words.shape[1]
+    starts, sizes = likely_windows(words, items)
+    text = np.searchsorted(words.first, starts, "right") - 1
+    at_once = max(1, WORDS_AT_ONCE // width)
+    for k in range(0, len(starts), at_once):
+        part = slice(k, k + at_once)
+        yield text[part] + base, starts[part] - words.first[text[part]], sizes[part], rows_from(words, starts[part], sizes[part], width)
+
 
-    def search() -> None:
-        rows, first, sizes, windows = (np.concatenate(c) for c in zip(*waiting, strict=True))
-        waiting.clear()
-        for k in range(0, len(rows), WINDOWS_AT_ONCE):
-            part = slice(k, k + WINDOWS_AT_ONCE)
-            window, item, edits = matches(windows[part], sizes[part], items)
-            found.append(np.array([rows[part][window], items.ids[item], first[part][window], items.sizes[item], edits], np.int64))
+def search(waiting: list[tuple[np.ndarray, ...]], items: Items) -> np.ndarray:
+    """Finds in windows, as columns: row, item id, first word, words, edits."""
+    rows, first, sizes, windows = (np.concatenate(c) for c in zip(*waiting, strict=True))
+    window, item, edits = matches(windows, sizes, items)
+    return np.array([rows[window], items.ids[item], first[window], items.sizes[item], edits], np.int64)
 
+
+def find_items(batch: pa.RecordBatch, classes: list[Items]) -> np.ndarray:
+    """Finds in a batch of texts, as columns: row, item id, first word, words, edits; the best per row and item."""
+    found, base = [np.zeros((5, 0), np.int64)], 0
+    queues = [(items, []) for items in classes]
     for part in slices(batch, "text"):
         words = words_of(part.column("text"), FOLDED)
-        if len(words.hashes) and len(items.ids):
-            starts, sizes = likely_windows(words, items)
-            text = np.searchsorted(words.first, starts, "right") - 1
-            waiting.append((text + base, starts - words.first[text], sizes, rows_from(words, starts, sizes, items.words.shape[1])))
-            if sum(len(w[0]) for w in waiting) > WINDOWS_AT_ONCE:
-                search()
+        for items, waiting in queues if len(words.hashes) else []:
+            for windows in windows_for(words, items, base):
+                waiting.append(windows)
+                if sum(w[3].size for w in waiting) > WORDS_AT_ONCE // 2:
+                    found.append(search(waiting, items))
+                    waiting.clear()
         base += part.num_rows
-    if waiting:
-        search()
+    found.extend(search(waiting, items) for items, waiting in queues if waiting)
     rows = np.concatenate(found, axis=1)
     rows = rows[:, np.lexsort((rows[2], rows[4], rows[1], rows[0]))]
     first = np.ones(rows.shape[1], bool)
@@ -183,10 +209,10 @@ def find_items(batch: pa.RecordBatch, items: Items) -> np.ndarray:
     return rows[:, first]
 
 
-def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
-    """The benchmark in blocks of about ``ITEMS_AT_ONCE`` items, each prepared for the workers."""
+def item_blocks(benchmark: DataFrame) -> Iterator[list[Items]]:
+    """The benchmark in blocks of about ``BLOCK_BYTES`` of text, each prepared for the workers."""
     items = benchmark.where("text IS NOT NULL").select("item_id", "text")
-    blocks = items.count() // ITEMS_AT_ONCE + 1
+    blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
     for block in range(blocks):
         yield prepared(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow())
 

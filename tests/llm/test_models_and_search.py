@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from riskloom.llm.decontamination import find_contamination, without_contamination
+from riskloom.llm.decontamination import edit_distance, find_contamination, without_contamination
 from riskloom.llm.near_duplicates import (
     Weights,
     draws,
@@ -93,6 +93,23 @@ def test_quality_separates_held_out_documents(spark, odd_documents, prose):
     assert score_quality(docs, None).where("quality_score < 1").count() == 0
 
 
+def test_quality_sees_the_wording_in_any_script(spark):
+    # Made-up words: good and bad texts have the same letters, lengths and signs, and differ in their words only.
+    rnd = random.Random(8)
+    rows = []
+    for script, letters in enumerate(["abcdefgh", "абвгдежз", "山川日月木火土金"]):
+        words = ["".join(rnd.choices(letters, k=5)) for _ in range(80)]
+        for i in range(200):
+            side = words[:40] if i % 2 else words[40:]
+            rows.append((script * 1000 + i, ("" if script == 2 else " ").join(rnd.choices(side, k=40))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.where("doc_id % 1000 < 150").selectExpr("doc_id", "CAST(doc_id % 2 AS int) AS quality")
+    held = score_quality(docs, fit_quality(docs, labels)).where("doc_id % 1000 >= 150").collect()
+    for script in range(3):
+        right = [(r.quality_score >= 0.7) == (r.doc_id % 2 == 1) for r in held if r.doc_id // 1000 == script]
+        assert len(right) == 50 and sum(right) >= 48, (script, sum(right))
+
+
 def edits(a, b):
     last = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
@@ -130,6 +147,35 @@ def test_benchmark_items_are_found_with_edits(spark, odd_documents, prose):
     assert without_contamination(odd_documents, benchmark.limit(0)).count() == 7
 
 
+def test_edits_are_exact_up_to_the_limit():
+    rnd = random.Random(6)
+    a = [[rnd.randrange(4) for _ in range(12)] for _ in range(200)]
+    b = [[x if rnd.random() < 0.7 else rnd.randrange(4) for x in row[k % 3:] + row[:k % 3]] for k, row in enumerate(a)]
+    for most in (0, 3, 12):
+        got = edit_distance(np.array(a, np.uint64), np.array(b, np.uint64), most).tolist()
+        for x, y, n in zip(a, b, got, strict=True):
+            want = edits(x, y)
+            assert n == want if want <= most else n > most
+
+
+def test_long_items_do_not_change_what_short_ones_find(spark, prose):
+    short, long = [prose(i, 40) for i in range(20)], prose(77, 3000)
+    copy = long.split()
+    copy[500:503] = ["new"]
+    rows = [(i, f"{prose(300 + i, 60)} {short[i % 20] if i % 2 else ''} {prose(600 + i, 60)}") for i in range(200)]
+    rows.append((900, " ".join([prose(5, 30), *copy, prose(6, 30)])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+
+    def found(items):
+        return {(r.doc_id, r.item_id): (r.first_word, r.n_words, r.edits) for r in find_contamination(
+            docs, spark.createDataFrame([*items], "item_id long, text string")).collect()}
+
+    alone, both = found(enumerate(short)), found(enumerate([*short, long]))
+    assert len(alone) == 100
+    assert {k: v for k, v in both.items() if k[1] < 20} == alone
+    assert both[900, 20][1] == 3000 and both[900, 20][2] <= 5
+
+
 def test_signs_anywhere_in_a_word_are_ignored():
     hashes = words_of(pa.array(['hello "Hello (hello) **hel-lo**', " dont don't", "olleh"]), FOLDED).hashes.tolist()
     assert len(set(hashes[:4])) == 1 and hashes[4] == hashes[5]
