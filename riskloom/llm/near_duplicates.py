@@ -32,10 +32,11 @@ SHINGLE = 5
 SIMILAR = 0.8
 BANDS, BAND_BINS = 24, 6
 BINS = BANDS * BAND_BINS
-#: Shingles in less than one of so many texts all count as equally rare. A low value keeps a
-#: large group of near copies from making its own text common, and so its members less alike.
-RARE = 4
-UNIT = 1 + float(np.log(RARE))  # the weight of a rare shingle
+#: Shingles in less than one of so many texts all count as equally rare.
+RARE = 32
+RARITY = 1 + float(np.log(RARE))  # the weight of such a shingle
+#: Texts per shingle are counted in so many slots, by hash; ``PART`` slots travel together.
+SLOTS, PART = 1 << 22, 1 << 12
 CELLS, LEVELS = 512, 2
 #: For each bin, all bins in a random order of its own.
 DONORS = np.argsort(mixed(np.arange(1, BINS * BINS + 1, dtype=np.uint64) * STEP).reshape(BINS, BINS), axis=1)
@@ -57,28 +58,30 @@ def shingles_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text[first], hashes[first], count
 
 
-def outlines(text: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+def outlines(text: np.ndarray, hashes: np.ndarray, counts: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
     """Where the weight of each of ``n`` texts lies, in a few numbers that bound its similarity to others.
 
-    Shingles fall into ``CELLS`` cells by hash. A cell sets one bit for each
-    started unit of weight, up to ``LEVELS``; what exceeds them is added up. A
-    row holds the total weight, that excess (both in thousandths) and the bits.
+    Rare shingles, which all weigh the same, fall into ``CELLS`` cells by hash;
+    a cell sets one bit for each of them, up to ``LEVELS``. A row holds, in
+    thousandths, the total weight, the weight of common shingles and that of the
+    rare ones beyond the bits, and then the bits.
     """
-    cell = np.bincount(text * CELLS + (hashes % np.uint64(CELLS)).astype(np.int64), weights, n * CELLS).reshape(n, CELLS)
-    bits = np.concatenate([cell > level * UNIT + 1e-9 for level in range(LEVELS)], 1)
-    excess = np.maximum(cell - LEVELS * UNIT, 0).sum(1)
-    sums = np.stack([np.floor(cell.sum(1) * 1000), np.ceil(excess * 1000)], 1).astype(np.int64)
-    return np.concatenate([sums, np.packbits(bits, 1).view(np.int64)], 1)
+    rare = np.where(weights >= counts * RARITY - 1e-9, counts, 0)
+    cell = np.bincount(text * CELLS + (hashes % np.uint64(CELLS)).astype(np.int64), rare, n * CELLS).reshape(n, CELLS)
+    total, common = np.bincount(text, weights, n), np.bincount(text, np.where(rare > 0, 0, weights), n)
+    excess = np.maximum(cell - LEVELS, 0).sum(1) * RARITY
+    sums = np.stack([np.floor(total * 1000), np.ceil(common * 1000), np.ceil(excess * 1000)], 1).astype(np.int64)
+    return np.concatenate([sums, np.packbits(np.concatenate([cell > i for i in range(LEVELS)], 1), 1).view(np.int64)], 1)
 
 
 def may_be_similar(left: Column, right: Column, similar: float) -> Column:
     """Whether the outlines of two texts allow a similarity of ``similar``; never false if they have it.
 
     The weight that two texts share is at most the smaller of their weights in
-    each cell.
+    each cell and among common shingles.
     """
-    common = reduce(Column.__add__, [F.bit_count(left[i].bitwiseAND(right[i])) for i in range(2, 2 + CELLS * LEVELS // 64)])
-    shared = common * (UNIT * 1000 + 0.01) + F.least(left[1], right[1])
+    bits = reduce(Column.__add__, [F.bit_count(left[i].bitwiseAND(right[i])) for i in range(3, 3 + CELLS * LEVELS // 64)])
+    shared = bits * (RARITY * 1000 + 0.01) + F.least(left[1], right[1]) + F.least(left[2], right[2])
     return shared * (1 + similar) + 1 >= (left[0] + right[0]) * similar
 
 
@@ -120,58 +123,66 @@ def draws(text: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n: int) ->
     return keys
 
 
+def slot_of(hashes: np.ndarray) -> np.ndarray:
+    """The slot in which a shingle's texts are counted."""
+    return (mixed(hashes + STEP) % np.uint64(SLOTS)).astype(np.int64)
+
+
 class Weights:
     """Shingle weights from the corpus: count times one plus the log of texts per text that has it."""
 
-    def __init__(self, hashes: np.ndarray, texts: np.ndarray, total: int):
-        order = np.argsort(hashes)
-        self.hashes, self.rarity = hashes[order], 1 + np.log(total / texts[order])
+    def __init__(self, slots: np.ndarray, texts: np.ndarray, total: int):
+        order = np.argsort(slots)
+        self.slots, self.rarity = slots[order], 1 + np.log(total / np.minimum(texts[order], total))
 
     def of(self, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        rarity = np.full(len(hashes), 1 + np.log(RARE))
-        if len(self.hashes):
-            place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-            common = self.hashes[place] == hashes
+        rarity = np.full(len(hashes), RARITY)
+        if len(self.slots):
+            slots = slot_of(hashes)
+            place = np.minimum(np.searchsorted(self.slots, slots), len(self.slots) - 1)
+            common = self.slots[place] == slots
             rarity[common] = self.rarity[place[common]]
         return counts * rarity
 
 
 def shingle_weights(docs: DataFrame) -> Weights:
-    """Weights from the number of texts per shingle, over all texts.
+    """Weights from the number of texts per shingle, counted over all texts.
 
-    Only shingles in at least one of ``RARE`` texts need a count, and there are
-    at most ``RARE`` times as many as an average text has. A first pass finds
-    them: such a shingle is as common, up to a factor of two, in enough of the
-    batches. A second pass counts them exactly.
+    Each task adds up its texts in ``SLOTS`` counters, and the counters of all
+    tasks are summed in parts. Only slots that one of ``RARE`` texts fills are
+    kept: at most ``RARE`` times as many as an average text has shingles,
+    whatever the size of the corpus. A rare shingle that shares its slot with a
+    common one weighs as much as that one, in every text alike.
     """
     texts = docs.select("text").where("text IS NOT NULL")
-
-    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held = [shingles_of(part.column("text"))[1] for part in slices(batch, "text")]
-            hashes, count = np.unique(np.concatenate(held), return_counts=True)
-            often = count * 2 * RARE >= batch.num_rows
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[often].view(np.int64)), pa.array(count[often])], ["shingle", "n"])
-
     total = texts.count()
-    chosen = texts.mapInArrow(common, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where(
-        F.col("n") * 2 * RARE >= total).toArrow().column("shingle").to_numpy().view(np.uint64)
-    shared = docs.sparkSession.sparkContext.broadcast(np.sort(chosen))
 
-    def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        count = np.zeros(len(known), np.int64)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(SLOTS, np.uint32)
         for batch in batches:
             for part in slices(batch, "text"):
-                hashes = shingles_of(part.column("text"))[1]
-                if len(known):
-                    place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                    count += np.bincount(place[known[place] == hashes], minlength=len(known))
-        yield pa.RecordBatch.from_arrays([pa.array(known.view(np.int64)), pa.array(count)], ["shingle", "n"])
+                slots, n = np.unique(slot_of(shingles_of(part.column("text"))[1]), return_counts=True)
+                held[slots] += n.astype(np.uint32)
+        rows = held.reshape(-1, PART)
+        filled = np.flatnonzero(rows.any(1))
+        # The narrowest integers that hold a part's counters: one byte each, mostly.
+        narrow = [rows[i].astype(np.min_scalar_type(int(rows[i].max()))).tobytes() for i in filled]
+        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(narrow, pa.binary())], ["part", "counters"])
+
+    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counters in zip(batch.column("part").to_pylist(), batch.column("counters")):
+                held = counters.as_buffer()
+                sums.setdefault(part, np.zeros(PART, np.int64))
+                sums[part] += np.frombuffer(held, f"u{len(held) // PART}")
+        for part, n in sums.items():
+            often = np.flatnonzero(n * RARE >= total)
+            yield pa.RecordBatch.from_arrays([pa.array(part * PART + often), pa.array(n[often])], ["slot", "n"])
 
-    counts = texts.mapInArrow(exact, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where(
-        F.col("n") * RARE >= total).toArrow()
-    return Weights(counts.column("shingle").to_numpy().view(np.uint64), counts.column("n").to_numpy(), total)
+    counts = texts.mapInArrow(count, "part long, counters binary").repartition("part").mapInArrow(
+        common, "slot long, n long").toArrow()
+    return Weights(counts.column("slot").to_numpy(), counts.column("n").to_numpy(), total)
 
 
 def similarity(left: pa.Array, right: pa.Array, weights: Weights) -> np.ndarray:
@@ -239,9 +250,10 @@ def near_duplicate_groups(docs: DataFrame, similar: float = SIMILAR) -> DataFram
         for batch in batches:
             for part in slices(batch, "text"):
                 text, hashes, counts = shingles_of(part.column("text"))
-                weighted = text, hashes, shared.value.of(hashes, counts), part.num_rows
+                held = shared.value.of(hashes, counts)
+                signs = draws(text, hashes, held, part.num_rows), outlines(text, hashes, counts, held, part.num_rows)
                 keys, outline = (pa.FixedSizeListArray.from_arrays(pa.array(x.view(np.int64).ravel()), x.shape[1]).cast(
-                    pa.list_(pa.int64())) for x in (draws(*weighted), outlines(*weighted)))
+                    pa.list_(pa.int64())) for x in signs)
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("digest"), keys, outline],
                                                  ["doc_id", "digest", "keys", "outline"])
 

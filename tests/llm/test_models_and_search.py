@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import random
+from collections import Counter
 from datetime import datetime
 
 import numpy as np
@@ -66,13 +69,48 @@ def test_outlines_never_rule_out_similar_texts(spark, prose):
     rows = []
     for side in sides:
         text, hashes, counts = shingles_of(side)
-        rows.append(outlines(text, hashes, weights.of(hashes, counts), len(side)).tolist())
+        rows.append(outlines(text, hashes, counts, weights.of(hashes, counts), len(side)).tolist())
     exact = similarity(*sides, weights)
     df = spark.createDataFrame(list(zip(exact.tolist(), *rows)), "exact double, a array<long>, b array<long>")
     kept = df.withColumn("kept", may_be_similar(F.col("a"), F.col("b"), 0.8)).collect()
     assert all(r.kept for r in kept if r.exact >= 0.8) and not all(r.kept for r in kept)
 
 
+def test_texts_with_a_common_licence_stay_apart(spark, prose):
+    licence = prose(1, 120)
+    rows = [(i, licence + " " + prose(100 + i, 12)) for i in range(20)] + [(i, prose(100 + i, 130)) for i in range(20, 200)]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.doc_id == r.class_id for r in got)
+
+
+def test_near_duplicate_groups_equal_a_comparison_of_all_pairs(spark, prose):
+    rnd = random.Random(5)
+    rows = []
+    for i in range(60):  # originals of 10 to 150 words, each with four more or less edited copies
+        words = prose(i, rnd.randrange(10, 150)).split()
+        for edits in (0, 1, 1, 2, 4):
+            copy = list(words)
+            for _ in range(edits):
+                copy[rnd.randrange(len(copy))] = f"edit{rnd.random()}"
+            rows.append((len(rows), " ".join(copy)))
+    shingles = {i: Counter(tuple(t[j:j + 5]) for j in range(len(t) - 4)) for i, t in ((i, t.split()) for i, t in rows)}
+    texts = Counter(s for held in shingles.values() for s in held)
+    rarity = {s: 1 + math.log(min(32, len(rows) / n)) for s, n in texts.items()}
+    similar = set()
+    for a, b in itertools.combinations(shingles, 2):
+        both = shingles[a].keys() & shingles[b].keys()
+        if both:
+            common = sum(min(shingles[a][s], shingles[b][s]) * rarity[s] for s in both)
+            total = sum(n * rarity[s] for held in (shingles[a], shingles[b]) for s, n in held.items())
+            if common >= 0.8 * (total - common):
+                similar.add((a, b))
+    root = {r.doc_id: r.class_id for r in near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    caught = [root[a] == root[b] for a, b in similar]
+    assert len(similar) > 100 and sum(caught) >= 0.9 * len(similar)
+    linked = {i for pair in similar for i in pair}
+    assert all(root[i] == i for i in root if i not in linked)
+
+
 def test_near_duplicates_with_odd_rows(odd_documents):
     got = [(r.doc_id, r.class_id) for r in near_duplicate_groups(odd_documents).collect()]
     assert sorted(got) == [(1, 1), (2, 1), (3, 3), (4, 4), (4, 4), (5, 5), (6, 6)]
