@@ -60,7 +60,8 @@ def exact_percentiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]
 
     Returns (group columns, ``column``, ``p``, ``n``, ``value``); ``value`` is
     NULL when the column has no non-NULL value in the group. NaN counts as
-    missing.
+    missing. ``by`` names columns with few values, such as a class: the bounds
+    of all groups are broadcast, so that no row is shuffled by its group.
     """
     keys = _by(by)
     margin = 3.0 / accuracy
@@ -80,8 +81,8 @@ def exact_percentiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]
         F.when(small, F.col("_min")).otherwise(F.col("_band")[2 * j]).alias("lo"),
         F.when(small, F.col("_max")).otherwise(F.col("_band")[2 * j + 1]).alias("hi")) for j, p in enumerate(probs)])
     bounds = sketch.select(*keys, "column", "n", bands.alias("_bands"))
-    # Bounds have one row per column and group; without groups that is a fixed, small table.
-    joined = values.join(F.broadcast(bounds.drop("n")) if not keys else bounds.drop("n"), [*keys, "column"])
+    # Bounds have one row per column and group.
+    joined = values.join(F.broadcast(bounds.drop("n")), [*keys, "column"])
     below = joined.groupBy(*keys, "column").agg(F.array(*[
         F.count_if(F.col("value") < F.col("_bands")[j]["lo"]) for j in range(len(probs))]).alias("_below"))
     # Equal values are counted together before they are ranked, so a frequent value is one row.
