@@ -56,7 +56,6 @@ CONTEXT = 40  # characters before a match that are kept
 
 SPAN = "struct<kind:int,start:int,stop:int,value:string,before:string>"
 FEATURES = ["kind", "length", "digits", "marks", "groups", "luhn", "octets", "plus", "glued", "named", "other"]
-TRAINING_SPANS = 20_000
 ROUNDS, DEPTH, PRECISION = 12, 3, 0.95
 
 
@@ -129,25 +128,28 @@ def with_features(spans: DataFrame) -> DataFrame:
     })
 
 
-def judge(scanned: DataFrame, training_spans: int = TRAINING_SPANS) -> DataFrame | None:
+def judge(scanned: DataFrame) -> DataFrame | None:
     """The loose proposals (row, s, score) that boosted trees accept; None when there is nothing to learn from.
 
     Examples are real matches with their real context: the checked finds in
-    ``base``, and the matches in ``wrong`` that fail the check of their kind, at
-    most ``training_spans`` of each. Both sides weigh the same. A quarter of the
-    examples is held out to choose the lowest threshold with ``PRECISION``.
+    ``base``, and all matches in ``wrong`` that fail the check of their kind. Both
+    sides weigh the same. A quarter of the texts is held out to choose the lowest
+    threshold with ``PRECISION``. Examples with the same features are counted
+    together, so that training takes one weighted row for each kind of example.
     """
-    def sample(spans: str, label: float) -> DataFrame:
-        return scanned.select("row", F.explode(spans).alias("s")).orderBy(F.xxhash64("row", "s")).limit(
-            training_spans).withColumn("label", F.lit(label))
+    def examples_of(spans: str, label: float) -> DataFrame:
+        return scanned.select("row", F.explode(spans).alias("s")).withColumn("label", F.lit(label))
 
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    examples = reliable_checkpoint(vectors.transform(with_features(sample("base", 1.0).unionByName(sample("wrong", 0.0)))).select(
-        "features", "label", (F.pmod(F.xxhash64("row"), F.lit(4)) == 0).alias("held_out")).coalesce(1))
+    alike = with_features(examples_of("base", 1.0).unionByName(examples_of("wrong", 0.0))).groupBy(
+        *FEATURES, "label", (F.pmod(F.xxhash64("row"), F.lit(4)) == 0).alias("held_out")).agg(F.count(F.lit(1)).alias("n"))
+    examples = reliable_checkpoint(vectors.transform(alike.sortWithinPartitions(*FEATURES, "label")).select(
+        "features", "label", "held_out", "n"))
     if examples.where("NOT held_out AND label = 1").isEmpty():
         return None
-    finds, all_examples = examples.agg(F.sum("label"), F.count("*")).first()
-    examples = examples.withColumn("weight", F.when(F.col("label") == 1, 1.0).otherwise(finds / max(all_examples - finds, 1)))
+    finds, all_examples = examples.agg(F.sum(F.col("label") * F.col("n")), F.sum("n")).first()
+    examples = examples.withColumn("weight", F.col("n") * F.when(F.col("label") == 1, 1.0).otherwise(
+        finds / max(all_examples - finds, 1)))
     model = GBTClassifier(maxIter=ROUNDS, maxDepth=DEPTH, stepSize=0.3, seed=7, weightCol="weight").fit(examples.where("NOT held_out"))
     score = F.round(vector_to_array("probability")[1], 4)
     held = model.transform(examples.where("held_out")).groupBy(score.alias("score")).agg(
@@ -162,7 +164,7 @@ def judge(scanned: DataFrame, training_spans: int = TRAINING_SPANS) -> DataFrame
         score >= threshold).select("row", "s", score.alias("score"))
 
 
-def find_personal_data(docs: DataFrame, training_spans: int = TRAINING_SPANS) -> DataFrame:
+def find_personal_data(docs: DataFrame) -> DataFrame:
     """Spans of personal data in every document: doc_id, text_hash, base and added.
 
     ``base`` holds the strict, checked matches and ``added`` the accepted
@@ -180,7 +182,7 @@ def find_personal_data(docs: DataFrame, training_spans: int = TRAINING_SPANS) ->
         F.monotonically_increasing_id().alias("row"), "doc_id", "text_hash", F.filter("base", is_valid).alias("base"),
         F.filter("loose", lambda s: is_valid(s) & has_evidence(s)).alias("loose"),
         F.array_union(F.filter("base", lambda s: ~is_valid(s)), F.filter("loose", lambda s: ~is_valid(s))).alias("wrong")))
-    accepted = judge(scanned, training_spans)
+    accepted = judge(scanned)
     nothing = F.expr(f"CAST(array() AS array<{SPAN}>)")
     if accepted is None:
         return scanned.select("doc_id", "text_hash", "base", nothing.alias("added"))
@@ -203,13 +205,13 @@ def personal_data_report(spans: DataFrame) -> DataFrame:
                         listed(F.concat("base", "added")).alias("spans"))
 
 
-def redact(docs: DataFrame, training_spans: int = TRAINING_SPANS) -> DataFrame:
+def redact(docs: DataFrame) -> DataFrame:
     """The documents with every span of personal data replaced by its kind, for example ``<email>``.
 
     All columns and rows stay; texts without spans, null ones too, are unchanged.
     """
     key = F.xxhash64("text")
-    found = find_personal_data(docs.select("doc_id", "text"), training_spans).where("size(base) + size(added) > 0")
+    found = find_personal_data(docs.select("doc_id", "text")).where("size(base) + size(added) > 0")
     spans = found.dropDuplicates(["doc_id", "text_hash"]).select(
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
         F.expr("array_sort(transform(concat(base, added), s -> struct(s.start, s.stop, s.kind)))").alias("_spans"))

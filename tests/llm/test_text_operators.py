@@ -10,7 +10,7 @@ from itertools import combinations
 
 import numpy as np
 
-from riskloom.llm import bpe
+from riskloom.llm import bpe, personal_data
 from riskloom.llm.bpe import encode_and_decode
 from riskloom.llm.html_text import visible_text
 from riskloom.llm.personal_data import find_personal_data, personal_data_report, redact
@@ -110,6 +110,16 @@ def test_numbers_that_fail_their_check_stay(spark):
     assert got[201] == "paid <card> <card> twice"
 
 
+def test_all_matches_teach_what_personal_data_looks_like(spark, monkeypatch):
+    # Made-up numbers: 25,000 addresses in few forms; every one of them counts in the training.
+    rows = spark.range(25_000).selectExpr("id AS doc_id", "concat('from 10.0.', id % 7, '.', id % 9, ' on 300.1.1.1') AS text")
+    seen, fit = [], personal_data.GBTClassifier.fit
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", lambda self, examples: seen.append(
+        examples.agg({"n": "sum"}).first()[0]) or fit(self, examples))
+    assert find_personal_data(rows).where("size(base) = 1").count() == 25_000
+    assert 0.7 * 50_000 < seen[0] < 0.8 * 50_000
+
+
 def test_loose_finds_need_evidence(spark):
     # Made-up contacts and numbers; the first sixty rows are there to learn from.
     rows = [(i, f"call +1 555-123-{4000 + i} or write to user{i}@example.com") for i in range(60)]
