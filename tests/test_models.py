@@ -52,6 +52,23 @@ def test_logistic_reaches_the_stated_optimum(labelled):
     assert model.intercept == pytest.approx(beta[-1], abs=1e-5)
 
 
+def test_logistic_needs_few_passes_for_inputs_that_resemble_each_other(spark):
+    # Made-up applicants whose inputs are one common factor with a little of their own.
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(400, 1)) + 0.01 * rng.normal(size=(400, 6))
+    y = (x[:, 0] + 20 * (x[:, 1] - x[:, 2]) + rng.normal(size=400) > 0.5).astype(int)
+    names = [f"x{j}" for j in range(6)]
+    encoded = spark.createDataFrame([(int(t), *map(float, row)) for t, row in zip(y, x)],
+                                    "TARGET int, " + ", ".join(f"{c} double" for c in names))
+    prep = M.fit_fill_and_scale(encoded, M.Prep(names, [], names, {}))
+    model = M.fit_logistic(encoded, prep, M.LogisticPreset(c=1e4, max_iter=15))
+    Z = np.column_stack([(x - x.mean(axis=0)) / x.std(axis=0), np.ones(400)])
+    beta = np.append(model.coefficients.toArray(), model.intercept)
+    weight = np.where(y == 1, 200 / y.sum(), 200 / (400 - y.sum()))
+    slope = np.append(beta[:-1], 0.0) / 1e4 + Z.T @ (weight * (1 / (1 + np.exp(-Z @ beta)) - y))
+    assert np.abs(slope).max() < 1e-6
+
+
 def test_stopping_rule():
     trace = [(r, 0.6 + 0.01 * min(r, 10)) for r in range(1, 80)]
     assert stopping_round(trace, patience=50, limit=500) == (60, 10)
