@@ -128,6 +128,14 @@ def test_trace_is_the_auc_of_the_scored_rows(spark, people, scratch):
     assert dict(result.trace)[result.best_round] == pytest.approx(want) and want > 0.8
 
 
+def test_rows_are_spread_over_the_cores(spark, scratch):
+    # 35,000 made-up rows in one partition: four cores share them.
+    rows = spark.range(0, 35_000, 1, 1).selectExpr("id", "CAST(id % 3 = 0 AS int) AS TARGET", "id / 7 AS a", "-1 AS held_out")
+    Training(spark, f"{scratch}/t", ["a"], PRESET).prepare(rows, "id", "TARGET")
+    blocks = spark.read.parquet(f"{scratch}/t/rows_0").selectExpr("length(labels) AS n").collect()
+    assert len(blocks) == 4 and sum(b.n for b in blocks) == 35_000
+
+
 def test_folds_grow_side_by_side_as_they_would_alone(spark, people, scratch):
     preset = dataclasses.replace(PRESET, max_rounds=4)
     folds = people.withColumn("held_out", (F.col("id") % 3).cast("int"))
