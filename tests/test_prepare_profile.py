@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom import session
 from riskloom.operators import prepare as P
 from riskloom.operators import profile as prof
 from riskloom.plans import etl, modeling, modeling_sql, profiling, profiling_sql
@@ -157,3 +158,12 @@ def test_schema_audit_lists_problems(spark, scratch):
     problems = {(r.table, r.problem) for r in profiling.schema_audit(spark, scratch).collect()}
     assert problems == {("bureau_balance", "column MONTHS_BALANCE is string, declared int"),
                         ("bureau_balance", "missing column STATUS")}
+
+
+def test_distinct_rows_are_counted_in_bounded_parts(spark, monkeypatch):
+    """3,000 made-up rows in one partition, each twice; a part may hold 500 values."""
+    monkeypatch.setattr(session, "VALUES_PER_PART", 500)
+    rows = spark.range(0, 6000, 1, 1).selectExpr("id % 3000 AS a", "IF(id % 2 = 0, NULL, 'x') AS b")
+    distinct = prof.distinct_by_parts(rows, 6000)
+    assert distinct.count() == 3000
+    assert max(distinct.groupBy(F.spark_partition_id()).count().toPandas()["count"]) < 500
