@@ -70,3 +70,14 @@ def test_corrections_in_any_order(spark, scratch, seed):
     got = {tuple(r) for r in corrected_figures(spark, f"{scratch}/out").select(
         "SK_ID_BUREAU", "bb_months_count", "bb_dpd_months", "bb_dpd_rate", "corrected_months").collect()}
     assert got == {(1, 3, 2, 2 / 3, 2), (2, 1, 0, 0.0, 0)}
+
+
+def test_credits_are_dealt_into_parts(spark, scratch):
+    """One made-up message for each of 200 credits, in one file."""
+    spark.range(200).selectExpr("id AS SK_ID_BUREAU", "0 AS MONTHS_BALANCE", "1 AS version", "'1' AS STATUS").coalesce(1) \
+        .write.parquet(f"{scratch}/in")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    follow_corrections(spark, f"{scratch}/in", f"{scratch}/out", parts=11)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+    assert len(spark.read.parquet(f"{scratch}/out/figures").inputFiles()) == 11
+    assert corrected_figures(spark, f"{scratch}/out").where("bb_dpd_months = 1").count() == 200
