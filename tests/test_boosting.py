@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import evaluate as ev
-from riskloom.operators.boosting import BoostPreset, GrowingTree, Training
+from riskloom.operators import boosting
+from riskloom.operators.boosting import BoostPreset, GrowingTree, Training, block_of, grow_trees
 from riskloom.operators.trees import margin
 
 ONE_SPLIT = BoostPreset("one split", max_rounds=1, step_size=1.0, max_depth=1, weight_mode="ratio", l2=0.0)
@@ -119,6 +120,23 @@ def test_resumed_and_rearranged_trainings_give_the_same_model(spark, people, scr
     assert whole.trace == resumed.trace
 
 
+def test_deep_tree_takes_two_jobs_and_equals_one_grown_level_by_level(spark, people, scratch, monkeypatch):
+    Training(spark, f"{scratch}/t", ["a", "b", "c"], PRESET).prepare(people, "id", "TARGET")
+    state = spark.read.parquet(f"{scratch}/t/rows_0").rdd.map(block_of).cache()
+    preset = dataclasses.replace(PRESET, max_leaves=30, min_rows_per_leaf=5)
+
+    def grow(group):
+        spark.sparkContext.setJobGroup(group, group)
+        tree = grow_trees(state, preset, 1, 3, [(1.0, 2.0)], 2.0 ** 30)[0].tree()
+        return tree, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    tree, jobs = grow("subtrees")
+    monkeypatch.setattr(boosting, "ROWS_PER_SUBTREE", 0)
+    level_by_level, more_jobs = grow("levels")
+    assert jobs == 2 < more_jobs
+    assert all(np.array_equal(getattr(tree, name), getattr(level_by_level, name)) for name in vars(tree))
+
+
 def test_trace_is_the_auc_of_the_scored_rows(spark, people, scratch):
     result = fit(spark, people, f"{scratch}/t", PRESET)
     held = people.where("held_out = 0").toPandas()
